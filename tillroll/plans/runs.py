@@ -31,9 +31,10 @@ from tillroll.operators import (
     validation,
 )
 from tillroll.plans import jobs
-from tillroll.schema import CUSTOMER_COLUMNS
+from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS
 from tillroll.sources import extracts as src
 from tillroll.sources.sinks import export_audit, write_table
+from tillroll.streaming import jobs as streams
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,3 +347,40 @@ def approx_customer_quantiles(spark, data_dir):
 
 def approx_product_reach(spark, data_dir):
     return approx.approx_product_reach(sales(spark, data_dir))
+
+
+# ------------------------------------------------------------ streaming
+def _stream_dirs(spark, data_dir, name):
+    base = os.path.basename(data_dir.rstrip("/")) or "data"
+    return f"{out_root(spark, data_dir)}/streams/{name}", session.stream_checkpoint(spark, f"{name}/{base}")
+
+
+def stream_clean_extracts(spark, data_dir):
+    root, checkpoint = _stream_dirs(spark, data_dir, "clean_extracts")
+    raw_lines = streams.raw_stream(spark, data_dir, pattern="extract_lines_y*.parquet", files_per_batch=1)
+    streams.stream_clean_extracts(raw_lines, f"{root}/sales_fact", checkpoint)
+    return spark.read.parquet(f"{root}/sales_fact").select(*SALES_COLUMNS)
+
+
+def stream_sales_quarantine(spark, data_dir):
+    root, checkpoint = _stream_dirs(spark, data_dir, "sales_quarantine")
+    streams.stream_sales_quarantine(streams.sales_stream(spark, data_dir, pattern="retail_sales.parquet"), root, checkpoint)
+    return streams.read_quarantine(spark, root)
+
+
+def stream_monthly_kpis(spark, data_dir):
+    root, checkpoint = _stream_dirs(spark, data_dir, "monthly_kpis")
+    streams.stream_monthly_kpis(streams.sales_stream(spark, data_dir, pattern="retail_sales.parquet"), root, checkpoint)
+    return spark.read.parquet(f"{root}/kpis").orderBy("year", "month")
+
+
+def stream_customer_totals(spark, data_dir):
+    root, checkpoint = _stream_dirs(spark, data_dir, "customer_totals")
+    streams.stream_customer_totals(streams.sales_stream(spark, data_dir, pattern="retail_sales.parquet"), root, checkpoint)
+    return streams.customer_totals_from_log(spark, root)
+
+
+def stream_cohort_retention(spark, data_dir):
+    root, checkpoint = _stream_dirs(spark, data_dir, "cohort_retention")
+    streams.stream_cohort_retention(streams.sales_stream(spark, data_dir, pattern="retail_sales.parquet"), root, checkpoint)
+    return spark.read.parquet(f"{root}/cohorts").orderBy("cohort_month", "month_number")
