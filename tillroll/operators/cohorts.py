@@ -104,7 +104,7 @@ def retention_curve(sales: DataFrame, max_offset: int = 11) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL twins
 _SQL_CM = """
   SELECT customer_id, order_month, rev, min(order_month) OVER (PARTITION BY customer_id) AS first_month
   FROM (SELECT customer_id, CAST(date_trunc('month', invoicedate) AS DATE) AS order_month, sum(revenue) AS rev

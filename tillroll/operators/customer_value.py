@@ -209,7 +209,7 @@ def customer_360(sales: DataFrame, recent_is_best: bool = False) -> DataFrame:
     ).orderBy(*order)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL twins
 _SQL_PAIRS = """
   SELECT customer_id, country_clean, sum(revenue) AS lv, count(DISTINCT invoice) AS orders, sum(quantity) AS units,
          min(invoicedate) AS first_ts, max(invoicedate) AS last_ts

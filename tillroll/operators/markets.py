@@ -97,7 +97,7 @@ def top_product_per_country(sales: DataFrame) -> DataFrame:
     ).orderBy(F.col("product_revenue").desc(), F.col("country_clean").asc_nulls_last())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL twins
 COUNTRY_PERFORMANCE_SQL = f"""
 WITH g AS (SELECT country_clean, count(DISTINCT customer_id) AS customers, count(DISTINCT invoice) AS orders,
                   sum(quantity) AS units, sum(revenue) AS rev FROM retail_sales GROUP BY country_clean),

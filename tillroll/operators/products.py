@@ -233,7 +233,7 @@ def safety_stock(sales: DataFrame, n: int = 10, weeks: int = 3) -> DataFrame:
     ).orderBy("rank")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL twins
 _SQL_PRODUCTS = """
   SELECT stockcode, description, count(DISTINCT invoice) AS orders, sum(quantity) AS units, sum(revenue) AS rev,
          sum(price) AS price_sum, count(price) AS price_n
