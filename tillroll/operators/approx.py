@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY_SUM
 
-# Relative standard deviation of the HyperLogLog++ sketches.
+# Relative standard deviation of the HyperLogLog++ sketches: 0.01 for the few
+# monthly groups; 0.02 (a quarter of the buffer) for the many product groups,
+# where two standard errors stay under 5%.
 RSD = 0.01
+PRODUCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / ACCURACY.
 ACCURACY = 100_000
 
@@ -34,7 +37,7 @@ def approx_monthly_active_customers(sales: DataFrame, rsd: float = RSD) -> DataF
     )
 
 
-def approx_product_reach(sales: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_product_reach(sales: DataFrame, rsd: float = PRODUCT_RSD) -> DataFrame:
     """Estimated distinct buyers and orders per stock code, exact units and revenue."""
     return sales.groupBy("stockcode").agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers_est"),
