@@ -140,10 +140,21 @@ def read_validated(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ key logs
-def _new_keys(log: BatchLog, batch_keys: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Keys of this batch not seen in any earlier batch (replay-safe)."""
+def _new_keys(
+    log: BatchLog, batch_keys: DataFrame, keys: list[str], batch_id: int, scope: list[str] | None = None
+) -> DataFrame:
+    """Keys of this batch not seen in any earlier batch (replay-safe).
+
+    With ``scope`` (calendar columns such as year and month), earlier keys are
+    first narrowed to the scope values this batch touches, a broadcast of at
+    most one row per calendar month, so the anti-join does not shuffle the
+    whole key history when a batch only touches recent months.
+    """
+    fresh = batch_keys.select(*keys).distinct()
     seen = log.read(before=batch_id).select(*keys)
-    return batch_keys.select(*keys).distinct().join(seen, keys, "left_anti")
+    if scope:
+        seen = seen.join(F.broadcast(fresh.select(*scope).distinct()), scope, "left_semi")
+    return fresh.join(seen, keys, "left_anti")
 
 
 # ------------------------------------------------------------------ monthly KPIs
@@ -186,8 +197,9 @@ def stream_monthly_kpis(sales: DataFrame, root: str, checkpoint: str, available_
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("year", "month", "invoice", "customer_id", "revenue").persist()
         try:
-            new_orders = _new_keys(orders, lines, ["year", "month", "invoice"], batch_id).persist()
-            new_people = _new_keys(people, lines, ["year", "month", "customer_id"], batch_id).persist()
+            month = ["year", "month"]
+            new_orders = _new_keys(orders, lines, ["year", "month", "invoice"], batch_id, scope=month).persist()
+            new_people = _new_keys(people, lines, ["year", "month", "customer_id"], batch_id, scope=month).persist()
             orders.write(new_orders, batch_id)
             people.write(new_people, batch_id)
             rev = lines.groupBy("year", "month").agg(F.sum("revenue").alias("revenue"))
