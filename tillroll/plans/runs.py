@@ -351,8 +351,10 @@ def approx_product_reach(spark, data_dir):
 
 # ------------------------------------------------------------ streaming
 def _stream_dirs(spark, data_dir, name):
-    base = os.path.basename(data_dir.rstrip("/")) or "data"
-    return f"{out_root(spark, data_dir)}/streams/{name}", session.stream_checkpoint(spark, f"{name}/{base}")
+    """Output folder of a streaming job and its progress folder, kept together so
+    the progress always describes the output it sits beside."""
+    root = f"{out_root(spark, data_dir)}/streams/{name}"
+    return root, session.stream_checkpoint(root)
 
 
 def stream_clean_extracts(spark, data_dir):

@@ -33,7 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Stable progress folder of a named streaming job, kept across restarts."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or (output_root(spark) + "/_checkpoints")
-    return f"{base.rstrip('/')}/streams/{name}"
+def stream_checkpoint(output: str) -> str:
+    """Progress folder of a streaming job writing under ``output``.
+
+    Progress and output must move together: a progress log that outlives its
+    output would skip input the output never received.
+    """
+    return f"{output.rstrip('/')}/_progress"
