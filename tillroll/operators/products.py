@@ -233,6 +233,39 @@ def safety_stock(sales: DataFrame, n: int = 10, weeks: int = 3) -> DataFrame:
     ).orderBy("rank")
 
 
+def monthly_product_trend(sales: DataFrame) -> DataFrame:
+    """Per product and calendar month with sales: revenue, units and orders,
+    and the change against the product's previous calendar month (null when
+    the product sold nothing that month).
+
+    Lines are aggregated to one row per product and month before the window,
+    so a window partition holds at most one row per month of the calendar,
+    however many lines a product has.
+    """
+    g = sales.groupBy(*PRODUCT, "year", "month").agg(
+        F.sum("revenue").alias("rev"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.countDistinct("invoice").alias("orders"),
+    )
+    index = F.col("year") * 12 + F.col("month")
+    earlier = F.lag(F.struct(index.alias("i"), F.col("rev").alias("r"))).over(
+        Window.partitionBy(*PRODUCT).orderBy("year", "month")
+    )
+    g = g.withColumn("_prev", earlier)
+    prev = F.when(F.col("_prev.i") == index - 1, F.col("_prev.r"))
+    return g.select(
+        *PRODUCT,
+        "year",
+        "month",
+        F.col("rev").cast(MONEY_SUM).alias("revenue"),
+        "units",
+        "orders",
+        prev.cast(MONEY_SUM).alias("prev_month_revenue"),
+        (F.col("rev") - prev).cast(MONEY_SUM).alias("mom_change"),
+        rounded_ratio(F.col("rev") - prev, prev, 1, den_scale=2, times=100, precision=12).alias("mom_pct_change"),
+    ).orderBy(*_by_product(), "year", "month")
+
+
 # ---------------------------------------------------------------- DuckDB SQL twins
 _SQL_PRODUCTS = """
   SELECT stockcode, description, count(DISTINCT invoice) AS orders, sum(quantity) AS units, sum(revenue) AS rev,
@@ -337,3 +370,17 @@ SELECT CAST(row_number() OVER (ORDER BY rev DESC, stockcode ASC NULLS LAST) AS I
        CAST(units AS DOUBLE) / span AS mean_weekly_units, 3.0 * (CAST(units AS DOUBLE) / span) AS safety_stock_units
 FROM g, s ORDER BY rank
 """
+
+MONTHLY_PRODUCT_TREND_SQL = f"""
+WITH g AS (SELECT stockcode, description, year, month, sum(revenue) AS rev, sum(quantity) AS units,
+                  count(DISTINCT invoice) AS orders
+           FROM retail_sales GROUP BY stockcode, description, year, month),
+l AS (SELECT *, lag(year * 12 + month) OVER w AS prev_i, lag(rev) OVER w AS prev_r FROM g
+      WINDOW w AS (PARTITION BY stockcode, description ORDER BY year, month)),
+p AS (SELECT *, CASE WHEN prev_i = year * 12 + month - 1 THEN prev_r END AS prev FROM l)
+SELECT stockcode, description, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       CAST(rev AS DECIMAL(38,2)) AS revenue, CAST(units AS BIGINT) AS units, CAST(orders AS BIGINT) AS orders,
+       CAST(prev AS DECIMAL(38,2)) AS prev_month_revenue, CAST(rev - prev AS DECIMAL(38,2)) AS mom_change,
+       {R('rev - prev', 'prev', 1, den_scale=2, times=100, precision=12)} AS mom_pct_change
+FROM p ORDER BY {_SQL_BY_PRODUCT}, year, month
+"""

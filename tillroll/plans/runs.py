@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import session
 from tillroll.operators import (
     approx,
+    cancellations,
     cleaning,
     clustering,
     cohorts,
@@ -223,6 +224,18 @@ def safety_stock(spark, data_dir):
     return products.safety_stock(sales(spark, data_dir))
 
 
+def monthly_product_trend(spark, data_dir):
+    return products.monthly_product_trend(sales(spark, data_dir))
+
+
+def cancellation_rate(spark, data_dir):
+    return cancellations.cancellation_rate(raw(spark, data_dir))
+
+
+def product_cancellation_rate(spark, data_dir):
+    return cancellations.product_cancellation_rate(raw(spark, data_dir))
+
+
 def customer_pareto(spark, data_dir):
     return customer_value.customer_pareto(sales(spark, data_dir))
 
