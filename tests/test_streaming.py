@@ -102,3 +102,48 @@ def test_clean_extracts_dedups_across_batches(spark, sf0001):
     got = spark.read.parquet(fact_path)
     want = sales_fact(clean_lines(raw))
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
+
+
+def test_key_history_joined_by_shuffle_beyond_the_broadcast_limit(spark, sales_chunks):
+    sales, chunks, scratch = sales_chunks
+    spark.conf.set("tillroll.streaming.broadcastKeyLimit", "0")
+    try:
+        kpi_root, cust_root = f"{scratch}/kpi_shuffle_out", f"{scratch}/cust_shuffle_out"
+        _restarted(
+            lambda inbox, ckpt: streams.stream_monthly_kpis(streams.sales_stream(spark, inbox, files_per_batch=1), kpi_root, ckpt),
+            chunks,
+            scratch,
+            "kpi_shuffle",
+        )
+        _restarted(
+            lambda inbox, ckpt: streams.stream_customer_totals(streams.sales_stream(spark, inbox, files_per_batch=1), cust_root, ckpt),
+            chunks,
+            scratch,
+            "cust_shuffle",
+        )
+    finally:
+        spark.conf.unset("tillroll.streaming.broadcastKeyLimit")
+    want = sales.groupBy("year", "month").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.countDistinct("invoice").alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+    got = spark.read.parquet(f"{kpi_root}/kpis").select(*want.columns)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+    totals = streams.customer_totals_from_log(spark, cust_root)
+    assert rows_of(totals.collect()) == rows_of(customer_totals(sales).select(*totals.columns).collect())
+
+
+def test_new_keys_leave_out_null_parts_and_keys_seen_before(spark):
+    from pyspark.sql.types import StructType
+
+    from tillroll.streaming.batchlog import BatchLog
+
+    root = tempfile.mkdtemp(prefix="tillroll-keys-")
+    log = BatchLog(spark, f"{root}/keys", StructType().add("customer_id", "string").add("invoice", "string"))
+    first = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", None)], "customer_id string, invoice string")
+    log.write(streams._new_keys(log, first, ["customer_id", "invoice"], 0), 0)
+    second = spark.createDataFrame([("a", "1"), ("a", "2"), (None, "3")], "customer_id string, invoice string")
+    new = streams._new_keys(log, second, ["customer_id", "invoice"], 1)
+    assert sorted(tuple(r) for r in new.collect()) == [("a", "2")]
+    assert sorted(tuple(r) for r in log.read().select("customer_id", "invoice").collect()) == [("a", "1")]

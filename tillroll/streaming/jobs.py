@@ -140,19 +140,46 @@ def read_validated(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ key logs
+# Most distinct keys of one batch that are broadcast to filter a key history;
+# a batch with more keys meets the history in a shuffle join instead.  Set
+# per session with ``tillroll.streaming.broadcastKeyLimit``.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("tillroll.streaming.broadcastKeyLimit", str(BROADCAST_KEY_LIMIT)))
+
+
+def _restrict(history: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Rows of ``history`` whose ``keys`` occur in ``probe`` (distinct, no nulls).
+
+    When ``probe`` holds at most the broadcast limit of rows it is broadcast,
+    and the history is filtered where it is read, without a shuffle; for a
+    larger probe this returns None and the caller joins by a shuffle.
+    """
+    if probe.count() > _broadcast_limit(history.sparkSession):
+        return None
+    return history.join(F.broadcast(probe), keys, "left_semi")
+
+
 def _new_keys(
     log: BatchLog, batch_keys: DataFrame, keys: list[str], batch_id: int, scope: list[str] | None = None
 ) -> DataFrame:
     """Keys of this batch not seen in any earlier batch (replay-safe).
 
-    With ``scope`` (calendar columns such as year and month), earlier keys are
-    first narrowed to the scope values this batch touches, a broadcast of at
-    most one row per calendar month, so the anti-join does not shuffle the
-    whole key history when a batch only touches recent months.
+    Keys with a null part are left out, as distinct counts ignore them.  The
+    earlier keys are first cut down to this batch's keys by a broadcast
+    filter when the batch's keys are few enough; otherwise, with ``scope``
+    (calendar columns such as year and month), to the scope values the batch
+    touches, a broadcast of at most one row per calendar month, and the rest
+    is a shuffle anti-join.
     """
-    fresh = batch_keys.select(*keys).distinct()
+    fresh = batch_keys.select(*keys).dropna().distinct()
     seen = log.read(before=batch_id).select(*keys)
-    if scope:
+    narrowed = _restrict(seen, fresh, keys)
+    if narrowed is not None:
+        seen = narrowed
+    elif scope:
         seen = seen.join(F.broadcast(fresh.select(*scope).distinct()), scope, "left_semi")
     return fresh.join(seen, keys, "left_anti")
 
@@ -249,7 +276,8 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
     Each batch aggregates its lines per customer, counts only invoices not
     seen in earlier batches, merges the result with the customer's previous
     row and appends the merged rows under its batch id; readers take the
-    latest row per customer (merge on read).
+    latest row per customer (merge on read).  Earlier rows are read only for
+    the customers the batch touches (see :func:`_restrict`).
     """
     spark = sales.sparkSession
     keys, changes = _totals_log(spark, root)
@@ -267,7 +295,11 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
                 F.max("invoicedate").alias("last_purchase"),
                 F.min(first_key).alias("first_key"),
             ).join(new.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders")), "customer_id", "left")
-            before = changes.read(before=batch_id).groupBy("customer_id").agg(F.max_by(F.struct("*"), "batch_id").alias("p"))
+            earlier = changes.read(before=batch_id)
+            touched = _restrict(earlier, lines.select("customer_id").distinct(), ["customer_id"])
+            before = (touched if touched is not None else earlier).groupBy("customer_id").agg(
+                F.max_by(F.struct("*"), "batch_id").alias("p")
+            )
             merged = part.join(before, "customer_id", "left").select(
                 "customer_id",
                 (F.col("total_revenue") + F.coalesce(F.col("p.total_revenue"), F.lit(0))).cast("decimal(28,2)").alias("total_revenue"),
