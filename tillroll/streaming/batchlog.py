@@ -4,6 +4,10 @@ Structured Streaming replays a micro-batch with the same id after a failure.
 Writing each batch's output to its own folder ``batch_id=<id>`` in overwrite
 mode means a replay replaces, rather than duplicates, what the batch wrote;
 reading the log back gives every batch exactly once.
+
+A log may also be partitioned inside each batch folder by some of its own
+columns (``batch_id=<id>/year=<y>/month=<m>``); a filter on those columns
+then skips the folders of other values when the log is read.
 """
 
 from __future__ import annotations
@@ -14,13 +18,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by or [])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        out = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            out = out.partitionBy(*self.partition_by)
+        out.parquet(f"{self.root}/batch_id={batch_id}")
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm

@@ -162,6 +162,24 @@ def _restrict(history: DataFrame, probe: DataFrame, keys: list[str]) -> DataFram
     return history.join(F.broadcast(probe), keys, "left_semi")
 
 
+def _touched(keys: DataFrame, scope: list[str]) -> F.Column:
+    """A filter on the ``scope`` columns matching the values ``keys`` holds.
+
+    The scope is calendar columns (year and month), so the distinct values
+    a batch holds are bounded by the calendar, not by the data, and may be
+    brought to the driver.  On a log partitioned by the scope the filter
+    becomes a partition filter: only the touched months' folders are read.
+    """
+    values = keys.select(*scope).distinct().collect()
+    match = F.lit(False)
+    for row in values:
+        cell = F.lit(True)
+        for name in scope:
+            cell = cell & (F.col(name) == F.lit(row[name]))
+        match = match | cell
+    return match
+
+
 def _new_keys(
     log: BatchLog, batch_keys: DataFrame, keys: list[str], batch_id: int, scope: list[str] | None = None
 ) -> DataFrame:
@@ -172,10 +190,14 @@ def _new_keys(
     filter when the batch's keys are few enough; otherwise, with ``scope``
     (calendar columns such as year and month), to the scope values the batch
     touches, a broadcast of at most one row per calendar month, and the rest
-    is a shuffle anti-join.
+    is a shuffle anti-join.  A log partitioned by ``scope`` is read only in
+    the folders of the scope values the batch touches.
     """
     fresh = batch_keys.select(*keys).dropna().distinct()
-    seen = log.read(before=batch_id).select(*keys)
+    seen = log.read(before=batch_id)
+    if scope and log.partition_by == scope:
+        seen = seen.where(_touched(fresh, scope))
+    seen = seen.select(*keys)
     narrowed = _restrict(seen, fresh, keys)
     if narrowed is not None:
         seen = narrowed
@@ -187,8 +209,9 @@ def _new_keys(
 # ------------------------------------------------------------------ monthly KPIs
 def _kpi_logs(spark: SparkSession, root: str):
     month = StructType().add("year", IntegerType()).add("month", IntegerType())
-    orders = BatchLog(spark, f"{root}/keys_orders", StructType(list(month.fields)).add("invoice", "string"))
-    people = BatchLog(spark, f"{root}/keys_customers", StructType(list(month.fields)).add("customer_id", "string"))
+    by_month = ["year", "month"]
+    orders = BatchLog(spark, f"{root}/keys_orders", StructType(list(month.fields)).add("invoice", "string"), by_month)
+    people = BatchLog(spark, f"{root}/keys_customers", StructType(list(month.fields)).add("customer_id", "string"), by_month)
     deltas = BatchLog(
         spark,
         f"{root}/deltas",
