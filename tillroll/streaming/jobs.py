@@ -165,7 +165,7 @@ def _restrict(history: DataFrame, probe: DataFrame, keys: list[str]) -> DataFram
 def _touched(keys: DataFrame, scope: list[str]) -> F.Column:
     """A filter on the ``scope`` columns matching the values ``keys`` holds.
 
-    The scope is calendar columns (year and month), so the distinct values
+    The scope is calendar columns (year and month, or a month date), so the distinct values
     a batch holds are bounded by the calendar, not by the data, and may be
     brought to the driver.  On a log partitioned by the scope the filter
     becomes a partition filter: only the touched months' folders are read.
@@ -343,7 +343,12 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
 
 # ------------------------------------------------------------------ cohorts
 def _cohort_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/keys_customer_months", StructType().add("customer_id", "string").add("order_month", "date"))
+    return BatchLog(
+        spark,
+        f"{root}/keys_customer_months",
+        StructType().add("customer_id", "string").add("order_month", "date"),
+        ["order_month"],
+    )
 
 
 def cohort_table_from_keys(keys: DataFrame, max_offset: int = 11) -> DataFrame:
@@ -384,7 +389,7 @@ def stream_cohort_retention(sales: DataFrame, root: str, checkpoint: str, availa
         months = batch.where(F.col("customer_id").isNotNull()).select(
             "customer_id", month_start(F.col("invoicedate")).alias("order_month")
         )
-        keys.write(_new_keys(keys, months, ["customer_id", "order_month"], batch_id), batch_id)
+        keys.write(_new_keys(keys, months, ["customer_id", "order_month"], batch_id, scope=["order_month"]), batch_id)
         table = cohort_table_from_keys(keys.read(upto=batch_id))
         table.write.mode("overwrite").parquet(f"{root}/cohorts")
 
