@@ -69,6 +69,29 @@ def test_customer_totals_upsert(spark, sales_chunks):
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
+def test_customer_totals_compacted_and_replayed(spark, sales_chunks):
+    sales, chunks, scratch = sales_chunks
+    root = f"{scratch}/cust_compact_out"
+    run = lambda inbox, ckpt: streams.stream_customer_totals(streams.sales_stream(spark, inbox, files_per_batch=1), root, ckpt)
+    spark.conf.set("tillroll.streaming.compactEvery", "2")
+    try:
+        _restarted(run, chunks, scratch, "cust_compact")
+        # Forget that the last batch finished, so the restart replays it over its own snapshot.
+        for name in ("5", ".5.crc"):
+            os.remove(f"{scratch}/cust_compact/ckpt/commits/{name}")
+        run(f"{scratch}/cust_compact/inbox", f"{scratch}/cust_compact/ckpt")
+    finally:
+        spark.conf.unset("tillroll.streaming.compactEvery")
+    assert sorted(n for n in os.listdir(f"{root}/snapshots") if n.startswith("upto=")) == ["upto=1", "upto=3", "upto=5"]
+    _, changes, snapshots = streams._totals_log(spark, root)
+    tail = streams._merged_rows(changes, snapshots, before=5)
+    assert snapshots.latest(before=5) == 3
+    assert sorted(r[0] for r in tail.select("batch_id").distinct().collect()) == [3, 4]
+    got = streams.customer_totals_from_log(spark, root)
+    want = customer_totals(sales).select(*got.columns)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_cohorts_rewritten_by_late_lines(spark, sales_chunks):
     sales, chunks, scratch = sales_chunks
     root = f"{scratch}/cohort_out"

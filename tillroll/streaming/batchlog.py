@@ -47,3 +47,50 @@ class BatchLog:
         if upto is not None:
             df = df.where(F.col("batch_id") <= upto)
         return df
+
+
+class Snapshots:
+    """Compacted copies of a change log, one folder ``upto=<id>`` each.
+
+    A snapshot holds the latest row per key over every batch up to ``id``,
+    with the ``batch_id`` each row came from, so the state before a batch is
+    the newest complete snapshot plus the log's batches after it.  Readers
+    then scan a bounded tail of the log instead of its whole history.  A
+    snapshot is written in overwrite mode from replay-safe logs, so a replay
+    rewrites it unchanged; one cut short lacks ``_SUCCESS`` and is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = StructType(schema.fields + [StructField("batch_id", LongType())])
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(conf), path
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Id of the newest complete snapshot (below ``before`` if given)."""
+        jvm, fs, path = self._fs()
+        if not fs.exists(path):
+            return None
+        best = None
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith("upto=")):
+                continue
+            upto = int(name.split("=", 1)[1])
+            if before is not None and upto >= before:
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            best = upto if best is None else max(best, upto)
+        return best
+
+    def write(self, df: DataFrame, upto: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/upto={upto}")
+
+    def read(self, upto: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/upto={upto}")

@@ -27,7 +27,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.features import sales_fact
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
-from tillroll.streaming.batchlog import BatchLog
+from tillroll.streaming.batchlog import BatchLog, Snapshots
 
 
 def file_stream(
@@ -269,11 +269,18 @@ def stream_monthly_kpis(sales: DataFrame, root: str, checkpoint: str, available_
 
 
 # ------------------------------------------------------------------ customer totals
-def _totals_log(spark: SparkSession, root: str) -> tuple[BatchLog, BatchLog]:
+# Batches between two snapshots of the merged customer rows; set per session
+# with ``tillroll.streaming.compactEvery``.
+COMPACT_EVERY = 50
+
+
+def _compact_every(spark: SparkSession) -> int:
+    return int(spark.conf.get("tillroll.streaming.compactEvery", str(COMPACT_EVERY)))
+
+
+def _totals_log(spark: SparkSession, root: str) -> tuple[BatchLog, BatchLog, Snapshots]:
     keys = BatchLog(spark, f"{root}/keys_orders", StructType().add("customer_id", "string").add("invoice", "string"))
-    changes = BatchLog(
-        spark,
-        f"{root}/changes",
+    merged = (
         StructType()
         .add("customer_id", "string")
         .add("total_revenue", "decimal(28,2)")
@@ -281,15 +288,34 @@ def _totals_log(spark: SparkSession, root: str) -> tuple[BatchLog, BatchLog]:
         .add("total_items", "long")
         .add("first_purchase", "timestamp_ntz")
         .add("last_purchase", "timestamp_ntz")
-        .add("first_key", StructType().add("t", "timestamp_ntz").add("i", "string").add("c", "string")),
+        .add("first_key", StructType().add("t", "timestamp_ntz").add("i", "string").add("c", "string"))
     )
-    return keys, changes
+    changes = BatchLog(spark, f"{root}/changes", merged)
+    snapshots = Snapshots(spark, f"{root}/snapshots", merged)
+    return keys, changes, snapshots
+
+
+def _merged_rows(
+    changes: BatchLog, snapshots: Snapshots, before: int | None = None, snapshot_before: int | None = None
+) -> DataFrame:
+    """Merged customer rows written before batch ``before`` (all if None):
+    the newest complete snapshot (below ``snapshot_before`` if given, else
+    below ``before``) and the change log's batches after it."""
+    upto = snapshots.latest(before if snapshot_before is None else snapshot_before)
+    rows = changes.read(before=before)
+    if upto is None:
+        return rows
+    return rows.where(F.col("batch_id") > upto).unionByName(snapshots.read(upto))
+
+
+def _latest_per_customer(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("customer_id").agg(F.max_by(F.struct("*"), "batch_id").alias(name))
 
 
 def customer_totals_from_log(spark: SparkSession, root: str) -> DataFrame:
     """The upserted customer table: the latest merged row of each customer."""
-    _, changes = _totals_log(spark, root)
-    latest = changes.read().groupBy("customer_id").agg(F.max_by(F.struct("*"), "batch_id").alias("r"))
+    _, changes, snapshots = _totals_log(spark, root)
+    latest = _latest_per_customer(_merged_rows(changes, snapshots), "r")
     return latest.select("customer_id", "r.total_revenue", "r.total_orders", "r.total_items", "r.first_purchase", "r.last_purchase", F.col("r.first_key.c").alias("country"))
 
 
@@ -300,10 +326,14 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
     seen in earlier batches, merges the result with the customer's previous
     row and appends the merged rows under its batch id; readers take the
     latest row per customer (merge on read).  Earlier rows are read only for
-    the customers the batch touches (see :func:`_restrict`).
+    the customers the batch touches (see :func:`_restrict`).  Every
+    ``tillroll.streaming.compactEvery`` batches the latest row per customer
+    is written as a snapshot, and later batches read only the snapshot and
+    the changes after it, so the rows read per batch stop growing with the
+    number of batches.
     """
     spark = sales.sparkSession
-    keys, changes = _totals_log(spark, root)
+    keys, changes, snapshots = _totals_log(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where(F.col("customer_id").isNotNull()).persist()
@@ -318,11 +348,9 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
                 F.max("invoicedate").alias("last_purchase"),
                 F.min(first_key).alias("first_key"),
             ).join(new.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders")), "customer_id", "left")
-            earlier = changes.read(before=batch_id)
+            earlier = _merged_rows(changes, snapshots, before=batch_id)
             touched = _restrict(earlier, lines.select("customer_id").distinct(), ["customer_id"])
-            before = (touched if touched is not None else earlier).groupBy("customer_id").agg(
-                F.max_by(F.struct("*"), "batch_id").alias("p")
-            )
+            before = _latest_per_customer(touched if touched is not None else earlier, "p")
             merged = part.join(before, "customer_id", "left").select(
                 "customer_id",
                 (F.col("total_revenue") + F.coalesce(F.col("p.total_revenue"), F.lit(0))).cast("decimal(28,2)").alias("total_revenue"),
@@ -334,6 +362,11 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
             )
             changes.write(merged, batch_id)
             new.unpersist()
+            if (batch_id + 1) % _compact_every(spark) == 0:
+                # Built from an older snapshot, never from the folder being written (a replay).
+                rows = _merged_rows(changes, snapshots, before=batch_id + 1, snapshot_before=batch_id)
+                snapshot = _latest_per_customer(rows, "r")
+                snapshots.write(snapshot.select("r.*"), batch_id)
         finally:
             lines.unpersist()
 
