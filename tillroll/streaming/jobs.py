@@ -165,10 +165,11 @@ def _restrict(history: DataFrame, probe: DataFrame, keys: list[str]) -> DataFram
 def _touched(keys: DataFrame, scope: list[str]) -> F.Column:
     """A filter on the ``scope`` columns matching the values ``keys`` holds.
 
-    The scope is calendar columns (year and month, or a month date), so the distinct values
-    a batch holds are bounded by the calendar, not by the data, and may be
-    brought to the driver.  On a log partitioned by the scope the filter
-    becomes a partition filter: only the touched months' folders are read.
+    The scope is calendar columns (year and month, or a month date), so the
+    distinct values a batch holds are bounded by the calendar, not by the
+    data, and may be brought to the driver.  On a log partitioned by the
+    scope the filter becomes a partition filter: only the touched months'
+    folders are read.
     """
     values = keys.select(*scope).distinct().collect()
     match = F.lit(False)
