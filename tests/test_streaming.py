@@ -170,3 +170,24 @@ def test_new_keys_leave_out_null_parts_and_keys_seen_before(spark):
     new = streams._new_keys(log, second, ["customer_id", "invoice"], 1)
     assert sorted(tuple(r) for r in new.collect()) == [("a", "2")]
     assert sorted(tuple(r) for r in log.read().select("customer_id", "invoice").collect()) == [("a", "1")]
+
+
+def test_month_partitioned_key_log_reads_only_touched_months(spark):
+    from pyspark.sql.types import IntegerType, StructType
+
+    from tillroll.streaming.batchlog import BatchLog
+
+    root = tempfile.mkdtemp(prefix="tillroll-month-keys-")
+    schema = StructType().add("year", IntegerType()).add("month", IntegerType()).add("invoice", "string")
+    log = BatchLog(spark, f"{root}/keys", schema, ["year", "month"])
+    keys = ["year", "month", "invoice"]
+    first = spark.createDataFrame([(2010, 12, "1"), (2011, 1, "2"), (2011, 3, "3")], schema)
+    log.write(streams._new_keys(log, first, keys, 0, scope=["year", "month"]), 0)
+    log.write(spark.createDataFrame([], schema), 1)
+    second = spark.createDataFrame([(2011, 3, "3"), (2011, 3, "4"), (None, 3, "5")], schema)
+    new = streams._new_keys(log, second, keys, 2, scope=["year", "month"])
+    plan = spark._jvm.PythonSQLUtils.explainString(new._jdf.queryExecution(), "formatted")
+    scans = [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "batch_id" in line]
+    assert scans and all("(year" in line and "= 2011)" in line and "(month" in line and "= 3)" in line for line in scans)
+    assert sorted(tuple(r) for r in new.collect()) == [(2011, 3, "4")]
+    assert sorted(r.invoice for r in log.read().collect()) == ["1", "2", "3"]
