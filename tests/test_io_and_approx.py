@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from tillroll.operators.approx import approx_customer_quantiles, approx_monthly_active_customers, approx_product_reach
 from tillroll.schema import CUSTOMER_SCHEMA, SALES_SCHEMA
-from tillroll.sources.extracts import extract_line_counts, extract_paths, ingest_extracts, read_customers, read_sales, scan_csv, table_path
+from tillroll.sources.extracts import (
+    extract_line_counts,
+    extract_paths,
+    ingest_extracts,
+    read_customers,
+    read_sales,
+    register_sales,
+    scan_csv,
+    table_path,
+)
 from tillroll.sources.sinks import export_tables
 
 
@@ -67,3 +76,12 @@ def test_approximate_quantiles_rank_error(spark, sf001):
         target = -(-int(r.p * n * 1000) // 1000)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.revenue_q]
         assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_registered_sales_view_answers_sql(spark, sf0001):
+    sales = read_sales(spark, table_path(sf0001, "retail_sales"))
+    view = register_sales(sales, "sales_view_under_test")
+    by_sql = spark.sql("SELECT year, count(*) AS n, sum(revenue) AS rev FROM sales_view_under_test GROUP BY year")
+    by_df = sales.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"))
+    assert view.columns == sales.columns
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_df.collect()))

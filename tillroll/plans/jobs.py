@@ -31,7 +31,7 @@ from tillroll.operators.cleaning import clean_lines, cleaning_audit
 from tillroll.operators.features import sales_fact
 from tillroll.operators.validation import assert_valid, validate_sales
 from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS
-from tillroll.sources.extracts import ingest_extracts, read_customers, read_sales
+from tillroll.sources.extracts import ingest_extracts, read_customers, read_sales, register_sales
 from tillroll.sources.sinks import export_audit, write_table
 
 log = logging.getLogger(__name__)
@@ -125,8 +125,7 @@ def sql_report_suite(spark: SparkSession, sales_path: str, out_root: str, view:
 
     Returns one row per written table with its path and row count.
     """
-    read_sales(spark, sales_path).createOrReplaceTempView(view)
-    sales = spark.table(view)
+    sales = register_sales(read_sales(spark, sales_path), view)
     tables = {name: write_table(df, f"{out_root}/reports/{name}") for name, df in report_queries(sales).items()}
     return _summary(spark, tables)
 

@@ -34,6 +34,16 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SALES_SCHEMA)
 
 
+def register_sales(sales: DataFrame, name: str = "retail_sales") -> DataFrame:
+    """Expose a sales fact to SQL as the temporary view ``name``.
+
+    Returns the view as a DataFrame, so ``spark.sql`` queries over ``name``
+    and DataFrame code read the same plan.
+    """
+    sales.createOrReplaceTempView(name)
+    return sales.sparkSession.table(name)
+
+
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
     """The 17-column customer table."""
     return read_table(spark, path, CUSTOMER_SCHEMA)
