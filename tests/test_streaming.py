@@ -191,3 +191,20 @@ def test_month_partitioned_key_log_reads_only_touched_months(spark):
     assert scans and all("(year" in line and "= 2011)" in line and "(month" in line and "= 3)" in line for line in scans)
     assert sorted(tuple(r) for r in new.collect()) == [(2011, 3, "4")]
     assert sorted(r.invoice for r in log.read().collect()) == ["1", "2", "3"]
+
+
+def test_snapshot_cut_short_is_ignored(spark):
+    from pyspark.sql.types import StructType
+
+    from tillroll.streaming.batchlog import Snapshots
+
+    root = tempfile.mkdtemp(prefix="tillroll-snapshots-")
+    snaps = Snapshots(spark, f"{root}/snapshots", StructType().add("customer_id", "string"))
+    rows = spark.createDataFrame([("a", 0), ("b", 1)], "customer_id string, batch_id long")
+    snaps.write(rows, 1)
+    snaps.write(rows, 3)
+    # Drop the success marker, as if the writer of snapshot 3 had died part-way.
+    os.remove(f"{root}/snapshots/upto=3/_SUCCESS")
+    assert snaps.latest() == 1
+    assert snaps.latest(before=1) is None
+    assert sorted(map(tuple, snaps.read(1).collect())) == [("a", 0), ("b", 1)]
