@@ -6,10 +6,14 @@ Each function takes (spark, data_dir), reads whole tables named
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, mixing
+from tillroll.llm import decontamination, exact_dedup, mixing, simhash, token_files, toxicity
+from tillroll.session import checkpoint_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +37,30 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mix.copies").alias("copies"),
         F.col("mix.taken").alias("taken"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and group of near duplicates."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items of the benchmark found in documents."""
+    return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of two thirds of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as token files in the session's shared folder and reads them back."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    folder = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, data_dir, "documents"), f"{tokenizer_dir}/byte_bpe_50k.json", folder)
+    return token_files.token_digests(token_files.read_token_files(spark, folder))
