@@ -18,10 +18,13 @@ succeeded are in the index, so a lost executor leaves no trace in a read.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm.words import text_or_empty
 
@@ -37,6 +41,7 @@ NO_ID = -(1 << 63)
 _KNOWN_PIECES = 500_000
 _LONGEST_KNOWN = 64
 _ROWS = 2_000
+_ASCII_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then marks other than the apostrophe
 
 
 class _NotAlone(Exception):
@@ -47,22 +52,34 @@ class Encoder(dict):
     """Token ids of texts as packed bytes, with the pieces between spaces remembered.
 
     Byte-level tokenizers always start a new token at a space that a word follows,
-    so such pieces can be encoded once. A text with other white space around its
-    spaces is encoded as a whole.
+    so such pieces can be encoded once, by the tokenizer's own splitter and model. A
+    text with other white space around its spaces is encoded as a whole, as are all
+    texts of other kinds of tokenizers.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.tokenizer = tokenizer
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.code = "H" if self.width == 2 else "I"
+        splitter = tokenizer.pre_tokenizer
+        self.in_pieces = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
+        self.in_pieces = self.in_pieces and not splitter.add_prefix_space
+        self.split, self.model = splitter and splitter.pre_tokenize_str, tokenizer.model.tokenize
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise _NotAlone
-        ids = self.direct(" " + piece)
+        plain = _ASCII_WORD.fullmatch(piece)
+        # The splitter writes a space as Ġ and leaves printable ASCII as it is.
+        parts = ("Ġ" + plain[1], plain[2]) if plain else [part for part, _ in self.split(" " + piece)]
+        ids = self.packed([token.id for part in parts if part for token in self.model(part)])
         if len(piece) <= _LONGEST_KNOWN:
             if len(self) >= _KNOWN_PIECES:
                 self.clear()
@@ -70,6 +87,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if not self.in_pieces:
+            return self.direct(text)
         first, *rest = text.split(" ")
         try:
             return self.direct(first) + b"".join(map(self.__getitem__, rest))
@@ -77,6 +96,12 @@ class Encoder(dict):
             return self.direct(text)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that they share what it remembers."""
+    return Encoder(Tokenizer.from_str(tokenizer))
+
+
 def masked_crc(data: bytes) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -122,7 +147,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         stream, offset = None, 0
         for batch in batches:
             if stream is None:
-                encoder = Encoder(Tokenizer.from_str(tokenizer.value))
+                encoder = _encoder(tokenizer.value)
                 end = np.array([end_id], f"<u{encoder.width}").tobytes()
                 store.create_dir(root, recursive=True)
                 stream = store.open_output_stream(f"{root}/{name}")
