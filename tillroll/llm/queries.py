@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_dedup, mixing, simhash, token_files, toxicity
+from tillroll.llm import decontamination, exact_dedup, language_model, mixing, simhash, token_files, toxicity
 from tillroll.session import checkpoint_root
 
 
@@ -64,3 +64,19 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     folder = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(_table(spark, data_dir, "documents"), f"{tokenizer_dir}/byte_bpe_50k.json", folder)
     return token_files.token_digests(token_files.read_token_files(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    model = language_model.learn_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
