@@ -1,0 +1,34 @@
+"""Logistic regression of small dense samples."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def with_constant(features: np.ndarray) -> np.ndarray:
+    return np.c_[np.ones(len(features)), features]
+
+
+def fit(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Weights (a constant first) by Newton's method; ``target`` may lie between 0 and 1."""
+    design = with_constant(features)
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        p = sigmoid(design @ weights)
+        slope = design.T @ (target - p) - penalty * weights
+        curve = (design * (p * (1 - p))[:, None]).T @ design + penalty * np.eye(len(weights))
+        step = np.clip(np.linalg.solve(curve, slope), -5, 5)
+        weights += step
+        if abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def drawn_in(label: np.ndarray) -> np.ndarray:
+    """Targets for calibration: a little inside 0 and 1, more so for a class with few rows."""
+    ones = (label == 1).sum()
+    return np.where(label == 1, (ones + 1) / (ones + 2), 1 / (len(label) - ones + 2))

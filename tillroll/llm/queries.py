@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_dedup, language_model, mixing, simhash, token_files, toxicity
+from tillroll.llm import decontamination, exact_dedup, html_text, language_model, mixing, quality, simhash, token_files, toxicity
 from tillroll.session import checkpoint_root
 
 
@@ -80,3 +80,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's visible text."""
+    return _table(spark, data_dir, "pages").select("page_id", "url", html_text.page_text("html").alias("text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of two thirds of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = quality.learn_quality(docs, _table(spark, data_dir, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import logistic
 from tillroll.llm.words import utf8, words
 from tillroll.session import checkpoint_root
 
@@ -125,22 +126,8 @@ class Evidence:
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Fits the logistic curve from evidence to probability, with targets drawn in from 0 and 1."""
-        counts = [(~toxic).sum(), toxic.sum()]
-        target = np.where(toxic, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
-        design = np.c_[np.ones(len(evidence)), evidence]
-        weights = np.zeros(2)
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-            slope = design.T @ (target - p) - 1e-3 * weights
-            step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2), slope)
-            weights += np.clip(step, -5, 5)
-            if abs(step).max() < 1e-6:
-                break
-        self.slope = max(float(weights[1]), 0.0)
-        self.middle = float(weights[0])
-
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.middle, -30, 30)))
+        middle, slope = logistic.fit(evidence[:, None], logistic.drawn_in(toxic))
+        self.middle, self.slope = float(middle), max(float(slope), 0.0)
 
 
 def _learn(rows: DataFrame) -> Evidence:
@@ -211,7 +198,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     strongest = strongest_word(docs.sparkSession, _learn(rows.where("NOT calibrates")))
     tried = rows.where("calibrates").select("toxic", strongest(F.col("text")).alias("evidence")).toPandas()
     model = _learn(rows)
-    model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy() == 1)
+    model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy())
     return model
 
 
