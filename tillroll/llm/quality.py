@@ -117,7 +117,7 @@ def learn_quality(
     key = F.xxhash64("doc_id", F.lit(5))
     picked = ids.where("quality IS NOT NULL").orderBy(key, "doc_id").limit(most_rows)
     picked = picked.unionByName(ids.where("quality IS NULL").orderBy(key, "doc_id").limit(most_rows)).dropDuplicates(["doc_id"])
-    rows = docs.join(F.broadcast(picked), "doc_id").select("quality", key.alias("key"), *_views()).toPandas()
+    rows = docs.join(F.broadcast(picked), "doc_id").select("quality", key.alias("key"), *_views()).toArrow().to_pandas()
     views = [np.array(rows[v].tolist(), float).reshape(len(rows), -1) for v in ("text_view", "metadata_view")]
     label = rows["quality"].to_numpy(float)
     apart = rows["key"].to_numpy() % 4 == 0

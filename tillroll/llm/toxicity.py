@@ -148,7 +148,7 @@ def _learn(rows: DataFrame) -> Evidence:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seen", "ordinary", "toxic"])
 
     counted = rows.mapInArrow(count, "seen long, ordinary long, toxic long").groupBy("seen")
-    table = counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas().sort_values("seen")
+    table = counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow().to_pandas().sort_values("seen")
     return Evidence.learn(table["seen"].to_numpy().view(np.uint64), table["ordinary"].to_numpy(), table["toxic"].to_numpy())
 
 
@@ -196,7 +196,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         .checkpoint()
     )
     strongest = strongest_word(docs.sparkSession, _learn(rows.where("NOT calibrates")))
-    tried = rows.where("calibrates").select("toxic", strongest(F.col("text")).alias("evidence")).toPandas()
+    tried = rows.where("calibrates").select("toxic", strongest(F.col("text")).alias("evidence")).toArrow().to_pandas()
     model = _learn(rows)
     model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy())
     return model
