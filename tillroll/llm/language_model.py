@@ -34,7 +34,8 @@ from tillroll.session import checkpoint_root
 
 TEXT_END = b" "  # no word holds a space
 ENDINGS = 250
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 300_000
+_TEXTS_AT_ONCE = 200  # their words are in memory together
 _ROUNDS = 30
 
 
@@ -57,17 +58,21 @@ class Vocabulary:
 
     def read(self, texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
         """Each text's tokens and the places of their words in ``symbol`` and ``count`` (NaN: not among the counts)."""
-        if len(self.known) > _KNOWN_WORDS:
-            self.forget()
-        tokens = [[*words(text.as_py()), TEXT_END] for text in texts]
-        new = list(set().union(*tokens) - self.known.keys())
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            if len(self.known) > _KNOWN_WORDS:
+                self.forget()
+            tokens = [[*words(text.as_py()), TEXT_END] for text in texts[start : start + _TEXTS_AT_ONCE]]
+            self.learn(set().union(*tokens) - self.known.keys())
+            for found in tokens:
+                yield found, np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+
+    def learn(self, new: set[bytes]) -> None:
+        new = list(new)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         symbol = [self.symbols.get(w, -1) for w in new]
         symbol = [zlib.crc32(w[-2:]) % ENDINGS if s < 0 else ENDINGS + s for w, s in zip(new, symbol)]
         self.symbol = np.r_[self.symbol, np.array(symbol, np.int64)]
         self.count = np.r_[self.count, np.array([self.counts.get(w, np.nan) for w in new], float)]
-        for found in tokens:
-            yield found, np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
 
     def pairs(self, symbols: np.ndarray) -> np.ndarray:
         """Numbers of the (previous symbol, symbol) pairs; the last context is a text's start."""

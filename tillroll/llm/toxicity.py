@@ -30,7 +30,8 @@ from tillroll.session import checkpoint_root
 ORDER = 6  # bytes of context
 DISCOUNT = 0.75
 START, END = b"\xff", b"\xfe"  # bytes that UTF-8 never has
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
+_TEXTS_AT_ONCE = 200  # their words are in memory together
 
 
 def spellings(found: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,12 +161,15 @@ def strongest_word(spark: SparkSession, model: Evidence) -> Callable[[Column], C
     def strongest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[bytes, float] = {}
         for batch in batches:
-            texts = [set(words(text)) for text in batch]
-            new = set().union(*texts) - known.keys()
-            known.update(zip(new, sent.value.of_words(new).tolist()))
-            yield pd.Series([max(map(known.__getitem__, found), default=0.0) for found in texts], dtype="float64")
-            if len(known) > _KNOWN_WORDS:
-                known = {}
+            found = []
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = [set(words(text)) for text in batch.iloc[start : start + _TEXTS_AT_ONCE]]
+                new = set().union(*texts) - known.keys()
+                known.update(zip(new, sent.value.of_words(new).tolist()))
+                found += [max(map(known.__getitem__, text), default=0.0) for text in texts]
+                if len(known) > _KNOWN_WORDS:
+                    known = {}
+            yield pd.Series(found, dtype="float64")
 
     return strongest
 
