@@ -17,7 +17,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("tillroll.output.dir", f"{scratch}/out")
+        .config("spark.tillroll.output.dir", f"{scratch}/out")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -31,8 +31,8 @@ def test_cleaning_job_writes_fact_and_audit(spark):
 
 
 def test_cleaning_job_writes_nothing_when_a_check_fails(spark):
-    # A made-up line priced under half a penny: it survives cleaning and fails the revenue check.
-    tiny = [("2001", "1", "X", 1, "2011-01-01 10:00:00", 0.001, "7", "UK")]
+    # A made-up line whose price is zero at three decimals: it survives cleaning and fails the revenue check.
+    tiny = [("2001", "1", "X", 1, "2011-01-01 10:00:00", 0.0004, "7", "UK")]
     scratch, paths = _extracts(spark, DIRTY, tiny)
     with pytest.raises(ValidationError):
         jobs.build_sales_fact(spark, paths, f"{scratch}/out")

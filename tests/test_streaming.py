@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches, stopped part-way and restarted."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.cohorts import cohort_retention
 from tillroll.operators.customers import customer_totals
 from tillroll.operators.features import sales_fact
+from tillroll.plans import runs
 from tillroll.streaming import jobs as streams
 from tillroll.sources.extracts import raw_lines, read_sales, table_path
 
@@ -73,7 +75,7 @@ def test_customer_totals_compacted_and_replayed(spark, sales_chunks):
     sales, chunks, scratch = sales_chunks
     root = f"{scratch}/cust_compact_out"
     run = lambda inbox, ckpt: streams.stream_customer_totals(streams.sales_stream(spark, inbox, files_per_batch=1), root, ckpt)
-    spark.conf.set("tillroll.streaming.compactEvery", "2")
+    spark.conf.set("spark.tillroll.streaming.compactEvery", "2")
     try:
         _restarted(run, chunks, scratch, "cust_compact")
         # Forget that the last batch finished, so the restart replays it over its own snapshot.
@@ -81,7 +83,7 @@ def test_customer_totals_compacted_and_replayed(spark, sales_chunks):
             os.remove(f"{scratch}/cust_compact/ckpt/commits/{name}")
         run(f"{scratch}/cust_compact/inbox", f"{scratch}/cust_compact/ckpt")
     finally:
-        spark.conf.unset("tillroll.streaming.compactEvery")
+        spark.conf.unset("spark.tillroll.streaming.compactEvery")
     assert sorted(n for n in os.listdir(f"{root}/snapshots") if n.startswith("upto=")) == ["upto=1", "upto=3", "upto=5"]
     _, changes, snapshots = streams._totals_log(spark, root)
     tail = streams._merged_rows(changes, snapshots, before=5)
@@ -127,34 +129,25 @@ def test_clean_extracts_dedups_across_batches(spark, sf0001):
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
 
 
-def test_key_history_joined_by_shuffle_beyond_the_broadcast_limit(spark, sales_chunks):
-    sales, chunks, scratch = sales_chunks
-    spark.conf.set("tillroll.streaming.broadcastKeyLimit", "0")
-    try:
-        kpi_root, cust_root = f"{scratch}/kpi_shuffle_out", f"{scratch}/cust_shuffle_out"
-        _restarted(
-            lambda inbox, ckpt: streams.stream_monthly_kpis(streams.sales_stream(spark, inbox, files_per_batch=1), kpi_root, ckpt),
-            chunks,
-            scratch,
-            "kpi_shuffle",
-        )
-        _restarted(
-            lambda inbox, ckpt: streams.stream_customer_totals(streams.sales_stream(spark, inbox, files_per_batch=1), cust_root, ckpt),
-            chunks,
-            scratch,
-            "cust_shuffle",
-        )
-    finally:
-        spark.conf.unset("tillroll.streaming.broadcastKeyLimit")
-    want = sales.groupBy("year", "month").agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.countDistinct("invoice").alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-    )
-    got = spark.read.parquet(f"{kpi_root}/kpis").select(*want.columns)
-    assert rows_of(got.collect()) == rows_of(want.collect())
-    totals = streams.customer_totals_from_log(spark, cust_root)
+@pytest.mark.parametrize("folder", [False, True])
+def test_registered_streams_read_whole_tables(spark, sf0001, tmp_path, folder):
+    data = str(tmp_path / "data")
+    for name in ("retail_sales", "extract_lines_y1", "extract_lines_y2"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        path = f"{data}/{name}.parquet"
+        if folder:
+            table.repartition(3).write.parquet(path)
+        else:
+            os.makedirs(data, exist_ok=True)
+            shutil.copyfile(f"{sf0001}/{name}.parquet", path)
+    sales = runs.sales(spark, data)
+    totals = runs.stream_customer_totals(spark, data)
     assert rows_of(totals.collect()) == rows_of(customer_totals(sales).select(*totals.columns).collect())
+    assert runs.stream_monthly_kpis(spark, data).agg(F.sum("revenue")).first()[0] == sales.agg(F.sum("revenue")).first()[0]
+    quarantined = runs.stream_sales_quarantine(spark, data)
+    assert quarantined.count() == sales.where("revenue <= 0").count()
+    fact = runs.stream_clean_extracts(spark, data)
+    assert fact.count() == clean_lines(runs.raw(spark, data)).count()
 
 
 def test_new_keys_leave_out_null_parts_and_keys_seen_before(spark):

@@ -8,7 +8,7 @@ WEEKDAY_SHORT = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 # Full weekday names, Monday first.
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_invoice_time(text: Column) -> Column:
@@ -44,9 +44,19 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, the same in every session time zone."""
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.datediff(end, start).cast("long") * 86_400 + of_day(end) - of_day(start)
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Whole elapsed 24-hour periods from ``start`` to ``end``."""
-    return F.timestamp_diff("DAY", start, end).cast("int")
+    seconds = seconds_between(start, end)
+    return ((seconds - F.pmod(seconds, F.lit(86_400))) / 86_400).cast("int")
 
 
 def month_start(ts: Column) -> Column:

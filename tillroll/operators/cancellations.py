@@ -17,14 +17,14 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import SQL_INVOICE_TIME
+from tillroll.functions.calendar import SQL_INVOICE_TIME, parse_invoice_time, whole_days
 from tillroll.functions.money import half_even_pence, rounded_ratio
 from tillroll.functions.money import sql_rounded_ratio as R
 from tillroll.functions.text import sql_strip_space, strip_space
-from tillroll.operators.cleaning import parse_dates, standardise_columns
+from tillroll.operators.cleaning import clean_lines, parse_dates, standardise_columns
 from tillroll.schema import MONEY_SUM, RAW_COLUMNS
 from tillroll.sources.extracts import SQL_RAW
 
@@ -153,6 +153,50 @@ _SQL_FIGURES = (
     "CAST(cancelled_invoices AS BIGINT) AS cancelled_invoices, cancelled_units, cancelled_revenue"
 )
 
+
+def match_cancellations(raw: DataFrame) -> DataFrame:
+    """Each cancelled line with the sale it most likely cancels.
+
+    That is the customer's latest cleaned sale of the product up to the cancellation,
+    of equally late ones that with the smallest invoice.  Sales and cancellations
+    of a customer and product are put in order of time together, and the last sale
+    before each cancellation is carried forward.
+    """
+    cancelled = raw.select(*RAW_COLUMNS).distinct().where(F.col("invoice").startswith("C"))
+    keys = ["customer_id", "stockcode"]
+    events = cancelled.select(
+        F.upper(strip_space(F.col("stockcode"))).alias("stockcode"),
+        strip_space(F.col("customer_id")).alias("customer_id"),
+        parse_invoice_time(F.col("invoicedate")).alias("at"),
+        F.struct("invoice", "quantity", "price").alias("cancelled"),
+        F.lit(None).cast("struct<invoice: string, at: timestamp_ntz>").alias("sale"),
+    ).unionByName(
+        clean_lines(raw).select(
+            *keys,
+            F.col("invoicedate").alias("at"),
+            F.lit(None).cast("struct<invoice: string, quantity: int, price: double>").alias("cancelled"),
+            F.struct("invoice", F.col("invoicedate").alias("at")).alias("sale"),
+        )
+    )
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(F.asc_nulls_first("at"), F.col("cancelled").isNotNull(), F.desc("sale.invoice"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    matched = events.withColumn("last_sale", F.last("sale", ignorenulls=True).over(so_far))
+    return matched.where(F.col("cancelled").isNotNull()).select(
+        "cancelled.invoice",
+        "stockcode",
+        "customer_id",
+        "cancelled.quantity",
+        "cancelled.price",
+        F.col("at").alias("cancelled_at"),
+        F.col("last_sale.invoice").alias("sale_invoice"),
+        F.col("last_sale.at").alias("sold_at"),
+        whole_days(F.col("last_sale.at"), F.col("at")).alias("days_to_cancel"),
+    )
+
+
 CANCELLATION_RATE_SQL = f"""
 SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, {_SQL_FIGURES}, {_SQL_PCTS}
 FROM ({_sql_rates('year, month')}) g ORDER BY year, month

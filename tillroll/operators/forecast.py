@@ -33,7 +33,7 @@ def smoothed_revenue(sales: DataFrame, window: int = 3) -> DataFrame:
 def revenue_trend(sales: DataFrame, window: int = 3) -> DataFrame:
     """Least-squares line through the non-null smoothed points, with the
     population standard deviation of its residuals.  Null with < 2 points."""
-    series = smoothed_revenue(sales, window).where(F.col("smoothed").isNotNull()).cache()
+    series = smoothed_revenue(sales, window).where(F.col("smoothed").isNotNull())
     fit = series.agg(
         F.count(F.lit(1)).alias("points"),
         F.regr_slope("smoothed", "idx").alias("slope"),

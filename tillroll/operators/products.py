@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import seconds_between
 from tillroll.functions.money import rounded_ratio
 from tillroll.functions.money import sql_rounded_ratio as R
 from tillroll.schema import MONEY_SUM
@@ -126,10 +127,14 @@ def top_products_per_category(sales: DataFrame, prefix_len: int = 2, k: int = 3,
 def _no_repeat_products(sales: DataFrame) -> DataFrame:
     """Products whose stock code no customer bought on two different invoices."""
     repeat_codes = (
-        sales.groupBy("stockcode", "customer_id")
-        .agg(F.min("invoice").alias("_first"), F.max("invoice").alias("_last"))
-        .where(F.col("_first") != F.col("_last"))
+        sales.where(F.col("invoice").isNotNull())
+        .select("stockcode", "customer_id", "invoice")
+        .distinct()
+        .groupBy("stockcode", "customer_id")
+        .count()
+        .where(F.col("count") > 1)
         .select("stockcode")
+        .distinct()
     )
     per = sales.groupBy(*PRODUCT).agg(
         F.countDistinct("customer_id").alias("buyers"),
@@ -215,7 +220,7 @@ def safety_stock(sales: DataFrame, n: int = 10, weeks: int = 3) -> DataFrame:
     fractions, plus one), the same for every product.
     """
     span = sales.agg(
-        ((F.unix_seconds(F.max("invoicedate").cast("timestamp")) - F.unix_seconds(F.min("invoicedate").cast("timestamp"))).cast("double") / 86400.0 + 1.0)
+        (seconds_between(F.min("invoicedate"), F.max("invoicedate")).cast("double") / 86400.0 + 1.0)
         / 7.0
     ).scalar()
     g = sales.groupBy("stockcode").agg(F.sum("revenue").alias("rev"), F.sum("quantity").cast("long").alias("units"))

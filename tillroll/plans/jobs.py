@@ -56,7 +56,7 @@ def build_sales_fact(spark: SparkSession, extracts: Mapping[str, str], out_root:
     raw = ingest_extracts(spark, extracts, fmt=fmt, report=True).drop("extract")
     fact = sales_fact(clean_lines(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = assert_valid(validate_sales(fact))
+        checks = assert_valid(validate_sales(fact, unrounded=True))
         out = JobOutput(checks=checks)
         out.tables["sales_fact"] = write_table(fact, f"{out_root}/sales_fact", partition_by=["year"])
     finally:

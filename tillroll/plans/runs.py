@@ -10,6 +10,7 @@ table).  Jobs that write tables put them under the session's output folder
 from __future__ import annotations
 
 import os
+import zlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import session
 from tillroll.operators import (
     approx,
+    baskets,
     cancellations,
     cleaning,
     clustering,
@@ -32,9 +34,9 @@ from tillroll.operators import (
     validation,
 )
 from tillroll.plans import jobs
-from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS
+from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from tillroll.sources import extracts as src
-from tillroll.sources.sinks import export_audit, write_table
+from tillroll.sources.sinks import export_audit, export_tables, write_table
 from tillroll.streaming import jobs as streams
 
 
@@ -51,7 +53,9 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_root(spark: SparkSession, data_dir: str) -> str:
-    return f"{session.output_root(spark)}/{os.path.basename(data_dir.rstrip('/')) or 'data'}"
+    """Where jobs over a data folder write; folders of the same name elsewhere get another place."""
+    folder = data_dir.rstrip("/")
+    return f"{session.output_root(spark)}/{os.path.basename(folder) or 'data'}-{zlib.crc32(folder.encode()):08x}"
 
 
 # ------------------------------------------------------------ ingest, profile, clean
@@ -84,12 +88,10 @@ def clean_sales_fact(spark, data_dir):
 
 
 def validate_sales(spark, data_dir):
-    """Write the six-check report, then raise if any check failed."""
+    """The six-check report, written and returned whether or not checks fail."""
     report = validation.validate_sales(sales(spark, data_dir))
     path = write_table(report.coalesce(1), f"{out_root(spark, data_dir)}/validation_report")
-    written = spark.read.parquet(path)
-    validation.assert_valid(written)
-    return written
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------ customers
@@ -314,30 +316,37 @@ def scale_features(spark, data_dir):
 
 
 def kmeans_sweep(spark, data_dir):
-    return clustering.kmeans_sweep(customer_table(spark, data_dir), seeds=1)
+    return clustering.kmeans_sweep(customer_table(spark, data_dir))
 
 
-def _clusters_written(spark, data_dir):
-    """The cluster table of this run, written (replacing the previous one) and read back."""
-    clustered = clustering.customer_clusters(customer_table(spark, data_dir))
-    path = write_table(clustered, f"{out_root(spark, data_dir)}/customer_clusters")
-    return spark.read.parquet(path)
+_fitted: dict[tuple[str, str], list[list[float]]] = {}
+
+
+def _clustered(spark, data_dir, refit=False):
+    """Customers with their clusters; the centres are fitted once per application and data folder."""
+    customers_now = customer_table(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if refit or key not in _fitted:
+        _fitted[key] = clustering.fit_centers(customers_now)
+    return clustering.customer_clusters(customers_now, centers=_fitted[key])
 
 
 def customer_clusters(spark, data_dir):
-    return _clusters_written(spark, data_dir)
+    """Fits the clusters anew, writes the table (replacing the previous one) and reads it back."""
+    path = write_table(_clustered(spark, data_dir, refit=True), f"{out_root(spark, data_dir)}/customer_clusters")
+    return spark.read.parquet(path)
 
 
 def cluster_centroids(spark, data_dir):
-    return clustering.cluster_centroids(_clusters_written(spark, data_dir))
+    return clustering.cluster_centroids(_clustered(spark, data_dir))
 
 
 def cluster_profiles(spark, data_dir):
-    return clustering.cluster_profiles(_clusters_written(spark, data_dir))
+    return clustering.cluster_profiles(_clustered(spark, data_dir))
 
 
 def segment_cluster_overlap(spark, data_dir):
-    return clustering.segment_cluster_overlap(_clusters_written(spark, data_dir))
+    return clustering.segment_cluster_overlap(_clustered(spark, data_dir))
 
 
 def analysis_report_job(spark, data_dir):
@@ -349,6 +358,25 @@ def analysis_report_job(spark, data_dir):
     )
 
 
+def segment_migration(spark, data_dir):
+    return customers.segment_migration(sales(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(sales(spark, data_dir))
+
+
+def cancellation_matching(spark, data_dir):
+    return cancellations.match_cancellations(raw(spark, data_dir))
+
+
+def sales_csv_exchange(spark, data_dir):
+    """Writes the sales fact and the customer table as CSV and reads the fact back."""
+    root = f"{out_root(spark, data_dir)}/csv"
+    written = export_tables({"sales": sales(spark, data_dir), "customers": customer_table(spark, data_dir)}, root, fmt="csv")
+    return src.scan_csv(spark, written["sales"], SALES_SCHEMA)
+
+
 # ------------------------------------------------------------ approximate
 def approx_monthly_active_customers(spark, data_dir):
     return approx.approx_monthly_active_customers(sales(spark, data_dir))

@@ -1,7 +1,7 @@
 """Where the library keeps its written tables and lineage checkpoints.
 
 Both locations come from the session so that a cluster points them at shared
-storage: ``spark.checkpoint.dir`` for checkpoints and ``tillroll.output.dir``
+storage: ``spark.checkpoint.dir`` for checkpoints and ``spark.tillroll.output.dir``
 (falling back to ``spark.sql.warehouse.dir``) for written tables.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "tillroll.output.dir"
+OUTPUT_CONF = "spark.tillroll.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:

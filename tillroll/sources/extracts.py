@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.schema import CUSTOMER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SALES_SCHEMA
+from tillroll.sources.sinks import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        # The header has to name the schema's columns; texts may hold line breaks.
+        # An empty field is read as the null marker, here a character no text consists of,
+        # so that a quoted empty text stays a text.
+        reader = reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false", mode="FAILFAST", nullValue="\0")
     return reader.load(path)
 
 

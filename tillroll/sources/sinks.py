@@ -13,6 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Quotes are doubled, white space is part of a text, an empty field is null and "" an
+# empty text, and times are written as they stand on the wall clock.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -20,9 +31,9 @@ def write_table(
     fmt: str = "parquet",
 ) -> str:
     """Replace the table at ``path`` with ``df``; CSV gets a header row."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

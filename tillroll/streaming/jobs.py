@@ -37,12 +37,18 @@ def file_stream(
     pattern: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Parquet files of ``folder`` (optionally matching ``pattern``) as a stream."""
+    """Parquet files of ``folder`` as a stream.
+
+    With ``pattern``, the tables of the folder whose names match it, each a single
+    file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pattern:
+        # The last letter in brackets makes any name a pattern; only of patterns does
+        # Spark take files and folders alike.
+        folder = f"{folder.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]"
     return reader.load(folder)
 
 
@@ -140,28 +146,6 @@ def read_validated(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ key logs
-# Most distinct keys of one batch that are broadcast to filter a key history;
-# a batch with more keys meets the history in a shuffle join instead.  Set
-# per session with ``tillroll.streaming.broadcastKeyLimit``.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get("tillroll.streaming.broadcastKeyLimit", str(BROADCAST_KEY_LIMIT)))
-
-
-def _restrict(history: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Rows of ``history`` whose ``keys`` occur in ``probe`` (distinct, no nulls).
-
-    When ``probe`` holds at most the broadcast limit of rows it is broadcast,
-    and the history is filtered where it is read, without a shuffle; for a
-    larger probe this returns None and the caller joins by a shuffle.
-    """
-    if probe.count() > _broadcast_limit(history.sparkSession):
-        return None
-    return history.join(F.broadcast(probe), keys, "left_semi")
-
-
 def _touched(keys: DataFrame, scope: list[str]) -> F.Column:
     """A filter on the ``scope`` columns matching the values ``keys`` holds.
 
@@ -186,25 +170,16 @@ def _new_keys(
 ) -> DataFrame:
     """Keys of this batch not seen in any earlier batch (replay-safe).
 
-    Keys with a null part are left out, as distinct counts ignore them.  The
-    earlier keys are first cut down to this batch's keys by a broadcast
-    filter when the batch's keys are few enough; otherwise, with ``scope``
-    (calendar columns such as year and month), to the scope values the batch
-    touches, a broadcast of at most one row per calendar month, and the rest
-    is a shuffle anti-join.  A log partitioned by ``scope`` is read only in
-    the folders of the scope values the batch touches.
+    Keys with a null part are left out, as distinct counts ignore them.  With
+    ``scope`` (calendar columns such as year and month) only the scope values
+    that the batch touches are read of earlier keys; on a log partitioned by
+    them those are its only folders opened.
     """
     fresh = batch_keys.select(*keys).dropna().distinct()
     seen = log.read(before=batch_id)
-    if scope and log.partition_by == scope:
+    if scope:
         seen = seen.where(_touched(fresh, scope))
-    seen = seen.select(*keys)
-    narrowed = _restrict(seen, fresh, keys)
-    if narrowed is not None:
-        seen = narrowed
-    elif scope:
-        seen = seen.join(F.broadcast(fresh.select(*scope).distinct()), scope, "left_semi")
-    return fresh.join(seen, keys, "left_anti")
+    return fresh.join(seen.select(*keys), keys, "left_anti")
 
 
 # ------------------------------------------------------------------ monthly KPIs
@@ -271,12 +246,12 @@ def stream_monthly_kpis(sales: DataFrame, root: str, checkpoint: str, available_
 
 # ------------------------------------------------------------------ customer totals
 # Batches between two snapshots of the merged customer rows; set per session
-# with ``tillroll.streaming.compactEvery``.
+# with ``spark.tillroll.streaming.compactEvery``.
 COMPACT_EVERY = 50
 
 
 def _compact_every(spark: SparkSession) -> int:
-    return int(spark.conf.get("tillroll.streaming.compactEvery", str(COMPACT_EVERY)))
+    return int(spark.conf.get("spark.tillroll.streaming.compactEvery", str(COMPACT_EVERY)))
 
 
 def _totals_log(spark: SparkSession, root: str) -> tuple[BatchLog, BatchLog, Snapshots]:
@@ -327,8 +302,8 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
     seen in earlier batches, merges the result with the customer's previous
     row and appends the merged rows under its batch id; readers take the
     latest row per customer (merge on read).  Earlier rows are read only for
-    the customers the batch touches (see :func:`_restrict`).  Every
-    ``tillroll.streaming.compactEvery`` batches the latest row per customer
+    the customers the batch touches.  Every
+    ``spark.tillroll.streaming.compactEvery`` batches the latest row per customer
     is written as a snapshot, and later batches read only the snapshot and
     the changes after it, so the rows read per batch stop growing with the
     number of batches.
@@ -350,8 +325,8 @@ def stream_customer_totals(sales: DataFrame, root: str, checkpoint: str, availab
                 F.min(first_key).alias("first_key"),
             ).join(new.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders")), "customer_id", "left")
             earlier = _merged_rows(changes, snapshots, before=batch_id)
-            touched = _restrict(earlier, lines.select("customer_id").distinct(), ["customer_id"])
-            before = _latest_per_customer(touched if touched is not None else earlier, "p")
+            touched = earlier.join(lines.select("customer_id").distinct(), "customer_id", "left_semi")
+            before = _latest_per_customer(touched, "p")
             merged = part.join(before, "customer_id", "left").select(
                 "customer_id",
                 (F.col("total_revenue") + F.coalesce(F.col("p.total_revenue"), F.lit(0))).cast("decimal(28,2)").alias("total_revenue"),
