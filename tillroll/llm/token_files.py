@@ -38,7 +38,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillroll.llm.words import text_or_empty
 
 NO_ID = -(1 << 63)
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 300_000
 _LONGEST_KNOWN = 64
 _ROWS = 2_000
 _ASCII_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then marks other than the apostrophe
