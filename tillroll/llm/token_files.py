@@ -38,10 +38,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillroll.llm.words import text_or_empty
 
 NO_ID = -(1 << 63)
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 700_000
 _LONGEST_KNOWN = 64
 _ROWS = 2_000
-_ASCII_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then marks other than the apostrophe
+# A word and ASCII marks after it, which are tokens of their own; an apostrophe may not be.
+_MARKED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class _NotAlone(Exception):
@@ -65,6 +66,7 @@ class Encoder(dict):
         splitter = tokenizer.pre_tokenizer
         self.in_pieces = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
         self.in_pieces = self.in_pieces and not splitter.add_prefix_space
+        self.marks: dict[str, bytes] = {}
         self.split, self.model = splitter and splitter.pre_tokenize_str, tokenizer.model.tokenize
 
     def packed(self, ids: list[int]) -> bytes:
@@ -76,13 +78,21 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise _NotAlone
-        plain = _ASCII_WORD.fullmatch(piece)
-        # The splitter writes a space as Ġ and leaves printable ASCII as it is.
-        parts = ("Ġ" + plain[1], plain[2]) if plain else [part for part, _ in self.split(" " + piece)]
-        ids = self.packed([token.id for part in parts if part for token in self.model(part)])
+        if marked := _MARKED_WORD.fullmatch(piece):
+            word, marks = marked.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self.packed([token.id for token in self.model(marks)])
+            tail = self.marks[marks]
+            ids = self[word] + tail
+        else:
+            # The splitter writes a space as Ġ and leaves ASCII letters as they are.
+            plain = piece.isascii() and piece.isalpha()
+            parts = ["Ġ" + piece] if plain else [part for part, _ in self.split(" " + piece)]
+            ids = self.packed([token.id for part in parts for token in self.model(part)])
         if len(piece) <= _LONGEST_KNOWN:
             if len(self) >= _KNOWN_PIECES:
                 self.clear()
+                self.marks.clear()
             self[piece] = ids
         return ids
 
