@@ -69,6 +69,53 @@ def revenue_forecast(sales: DataFrame, n_ahead: int = 3, z: float = 1.28, window
     ).orderBy("step")
 
 
+def forecast_backtest(sales: DataFrame, n_ahead: int = 3, z: float = 1.28, window: int = 3, first_origin: int = 4) -> DataFrame:
+    """Forecasts that each past month would have given, against what was sold.
+
+    For every origin month from position ``first_origin`` on, the line, its band
+    and the forecast use the months up to the origin alone. One row per origin and
+    step whose target month is in the data.
+    """
+    half = window // 2
+    series = smoothed_revenue(sales, window)
+    last = F.max("idx").over(Window.partitionBy())
+    # A smoothed value is known once its frame is full, and serves every origin from there on.
+    first = F.greatest(F.col("idx") + half, F.lit(first_origin))
+    points = (
+        series.withColumn("_last", last)
+        .where(F.col("smoothed").isNotNull() & (first <= F.col("_last")))
+        .select("idx", "smoothed", F.explode(F.sequence(first, F.col("_last"))).alias("origin_idx"))
+    )
+    origin = Window.partitionBy("origin_idx")
+    line = points.withColumns(
+        {"slope": F.regr_slope("smoothed", "idx").over(origin), "intercept": F.regr_intercept("smoothed", "idx").over(origin)}
+    )
+    fits = line.groupBy("origin_idx", "slope", "intercept").agg(
+        F.stddev_pop(F.col("smoothed") - (F.col("slope") * F.col("idx") + F.col("intercept"))).alias("sigma")
+    )
+    steps = fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(n_ahead)))).withColumn("idx", F.col("origin_idx") + F.col("step"))
+    forecast = F.col("slope") * F.col("idx") + F.col("intercept")
+    band = F.lit(float(z)) * F.col("sigma")
+    actual = F.col("revenue").cast("double")
+    return (
+        steps.join(series, "idx")
+        .withColumns({"forecast": forecast, "lower": forecast - band, "upper": forecast + band})
+        .select(
+            "origin_idx",
+            "step",
+            "year",
+            "month",
+            F.col("revenue").alias("actual"),
+            "forecast",
+            "lower",
+            "upper",
+            (100 * (F.col("forecast") - actual) / F.nullif(actual, F.lit(0.0))).alias("error_pct"),
+            actual.between(F.col("lower"), F.col("upper")).alias("in_band"),
+        )
+        .orderBy("origin_idx", "step")
+    )
+
+
 SMOOTHED_REVENUE_SQL = """
 WITH m AS (SELECT year, month, sum(revenue) AS rev FROM retail_sales GROUP BY year, month)
 SELECT year, month, CAST(row_number() OVER w - 1 AS INTEGER) AS idx, CAST(rev AS DECIMAL(38,2)) AS revenue,
@@ -76,3 +123,19 @@ SELECT year, month, CAST(row_number() OVER w - 1 AS INTEGER) AS idx, CAST(rev AS
 FROM m WINDOW w AS (ORDER BY year, month), f AS (ORDER BY year, month ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
 ORDER BY year, month
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH m AS (SELECT year, month, sum(revenue) AS rev FROM retail_sales GROUP BY year, month),
+s AS (SELECT year, month, row_number() OVER (ORDER BY year, month) - 1 AS idx, rev FROM m),
+p AS (SELECT b.idx, (a.rev + b.rev + c.rev)::DOUBLE / 3 AS smoothed FROM s a JOIN s b ON b.idx = a.idx + 1 JOIN s c ON c.idx = b.idx + 1),
+f AS (SELECT o.idx AS origin, regr_slope(smoothed, p.idx) AS slope, regr_intercept(smoothed, p.idx) AS base
+      FROM s o JOIN p ON p.idx < o.idx WHERE o.idx >= 4 GROUP BY o.idx),
+e AS (SELECT origin, slope, base, 1.28 * stddev_pop(smoothed - slope * idx - base) AS band
+      FROM f JOIN p ON p.idx < origin GROUP BY ALL),
+t AS (SELECT e.*, s.*, slope * idx + base AS forecast FROM e JOIN s ON s.idx BETWEEN origin + 1 AND origin + 3)
+SELECT CAST(origin AS INTEGER) AS origin_idx, CAST(idx - origin AS INTEGER) AS step, year, month, CAST(rev AS DECIMAL(38,2)) AS actual,
+       forecast, forecast - band AS lower, forecast + band AS upper,
+       100 * (forecast - rev::DOUBLE) / nullif(rev::DOUBLE, 0) AS error_pct,
+       rev::DOUBLE BETWEEN forecast - band AND forecast + band AS in_band
+FROM t ORDER BY 1, 2
+"""

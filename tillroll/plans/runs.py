@@ -20,6 +20,7 @@ from tillroll.operators import (
     approx,
     baskets,
     cancellations,
+    churn,
     cleaning,
     clustering,
     cohorts,
@@ -32,6 +33,7 @@ from tillroll.operators import (
     profiling,
     trends,
     validation,
+    winback,
 )
 from tillroll.plans import jobs
 from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
@@ -358,6 +360,23 @@ def analysis_report_job(spark, data_dir):
     )
 
 
+def forecast_backtest(spark, data_dir):
+    return forecast.forecast_backtest(sales(spark, data_dir))
+
+
+def churn_prediction(spark, data_dir):
+    """Writes every customer's current churn score; returns how the model does on the last 90 days."""
+    lines = sales(spark, data_dir)
+    write_table(churn.churn_scores(lines), f"{out_root(spark, data_dir)}/churn_scores")
+    return churn.churn_backtest(lines)
+
+
+def winback_mailing(spark, data_dir):
+    """Writes the mailing list, replacing the previous one, and reads it back."""
+    path = write_table(winback.winback_mailing(sales(spark, data_dir)), f"{out_root(spark, data_dir)}/winback_mailing")
+    return spark.read.parquet(path)
+
+
 def segment_migration(spark, data_dir):
     return customers.segment_migration(sales(spark, data_dir))
 
