@@ -20,22 +20,21 @@ occurrences of other words, none of them frequent, meet their counts in a join.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import utf8, words
+from tillroll.llm.words import coded_words, portions, utf8
 from tillroll.session import checkpoint_root
 
 TEXT_END = b" "  # no word holds a space
 ENDINGS = 250
-_KNOWN_WORDS = 300_000
-_TEXTS_AT_ONCE = 200  # their words are in memory together
+_WORDS_AT_ONCE = 1_000_000
 _ROUNDS = 30
 
 
@@ -43,40 +42,42 @@ def _ending(word: Column) -> Column:
     return F.pmod(F.crc32(F.substring(word, -2, 2)), F.lit(ENDINGS)).cast("int")
 
 
+@dataclass
+class Tokens:
+    """Some texts' tokens: ``codes`` says which of the distinct words each is, ``starts`` where each text begins."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    symbol: np.ndarray  # of each distinct word, as is count (NaN: not among the known ones)
+    count: np.ndarray
+
+
 class Vocabulary:
-    """Turns texts into symbols; remembers what it found out about a word."""
+    """Turns texts into symbols."""
 
     def __init__(self, symbols: dict[bytes, int], counts: dict[bytes, int]):
         self.symbols, self.counts = symbols, counts
         self.size = ENDINGS + len(symbols)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.symbol = np.empty(0, np.int64)
-        self.count = np.empty(0)
-
-    def read(self, texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
-        """Each text's tokens and the places of their words in ``symbol`` and ``count`` (NaN: not among the counts)."""
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            if len(self.known) > _KNOWN_WORDS:
-                self.forget()
-            tokens = [[*words(text.as_py()), TEXT_END] for text in texts[start : start + _TEXTS_AT_ONCE]]
-            self.learn(set().union(*tokens) - self.known.keys())
-            for found in tokens:
-                yield found, np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
-
-    def learn(self, new: set[bytes]) -> None:
-        new = list(new)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        symbol = [self.symbols.get(w, -1) for w in new]
-        symbol = [zlib.crc32(w[-2:]) % ENDINGS if s < 0 else ENDINGS + s for w, s in zip(new, symbol)]
-        self.symbol = np.r_[self.symbol, np.array(symbol, np.int64)]
-        self.count = np.r_[self.count, np.array([self.counts.get(w, np.nan) for w in new], float)]
-
-    def pairs(self, symbols: np.ndarray) -> np.ndarray:
+
+    def read(self, texts: pa.Array) -> Tokens:
+        distinct, codes, sizes = coded_words(texts)
+        last = np.cumsum(sizes + 1) - 1
+        all_codes = np.full(len(codes) + len(sizes), len(distinct))
+        is_word = np.ones(len(all_codes), bool)
+        is_word[last] = False
+        all_codes[is_word] = codes
+        found = [*distinct.to_pylist(), TEXT_END]
+        symbol = [zlib.crc32(w[-2:]) % ENDINGS if (s := self.symbols.get(w)) is None else ENDINGS + s for w in found]
+        count = np.fromiter((self.counts.get(w, np.nan) for w in found), float, len(found))
+        return Tokens(pa.concat_arrays([distinct, pa.array([TEXT_END])]), all_codes, last - sizes, np.array(symbol), count)
+
+    def pairs(self, tokens: Tokens) -> np.ndarray:
         """Numbers of the (previous symbol, symbol) pairs; the last context is a text's start."""
-        return np.r_[self.size, symbols[:-1]] * self.size + symbols
+        symbols = tokens.symbol[tokens.codes]
+        before = np.roll(symbols, 1)
+        before[tokens.starts] = self.size
+        return before * self.size + symbols
 
 
 def mixture_weights(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,19 +129,22 @@ class LanguageModel:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(words(text.as_py()))
-            found[TEXT_END] += len(batch)
-            if len(found) > _KNOWN_WORDS:
-                yield table(found)
-                found = Counter()
-        if found:
-            yield table(found)
-
-    def table(found: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        held, size = [], 0
+        for texts in (part for batch in batches for part in portions(batch["text"])):
+            distinct, codes, sizes = coded_words(texts)
+            times = np.bincount(codes, minlength=len(distinct))
+            held.append(pa.table({"word": distinct, "n": times}))
+            held.append(pa.table({"word": [TEXT_END], "n": [len(sizes)]}))
+            size += len(distinct)
+            if size > _WORDS_AT_ONCE:
+                yield from combined(held)
+                held, size = [], 0
+        if held:
+            yield from combined(held)
+
+    def combined(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        counted = pa.concat_tables(held).group_by("word").aggregate([("n", "sum")])
+        return counted.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(max_chunksize=100_000)
 
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -149,23 +153,20 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Pair counts of each half; ``texts`` has text and half (0 or 1)."""
     sent = texts.sparkSession.sparkContext.broadcast((vocabulary.symbols, vocabulary.counts))
     shape = (2, vocabulary.size + 1, vocabulary.size)
+    table_size = shape[1] * shape[2]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(*sent.value)
-        total = np.zeros(shape[0] * shape[1] * shape[2], np.int32)
+        total = np.zeros(2 * table_size, np.int64)
         for batch in batches:
-            found = [
-                known.pairs(known.symbol[places]) + half * shape[1] * shape[2]
-                for half, (_, places) in zip(batch["half"].to_pylist(), known.read(batch["text"]))
-            ]
-            if found:
-                pairs, times = np.unique(np.concatenate(found), return_counts=True)
-                total[pairs] += times.astype(np.int32)
+            for half in (0, 1):
+                for part in portions(batch.filter(pc.equal(batch["half"], half))["text"]):
+                    total[half * table_size :][:table_size] += np.bincount(known.pairs(known.read(part)), minlength=table_size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["pair", "n"])
 
     summed = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    halves = np.zeros(shape[0] * shape[1] * shape[2])
+    halves = np.zeros(2 * table_size)
     halves[summed["pair"].to_numpy()] = summed["n"].to_numpy()
     return halves.reshape(shape)
 
@@ -211,26 +212,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known, chances = Vocabulary(symbols, counts), chances.ravel()
         totals = np.r_[totals, np.zeros(len(symbols))]
         for batch in batches:
-            rows = []
-            for tokens, places in known.read(batch["text"]):
-                symbol, count = known.symbol[places], known.count[places]
-                missing = np.isnan(count)
-                seen = np.log10(np.where(missing, 0, count) + 1)
-                following = chances[known.pairs(symbol)].sum(dtype=float)
-                shared = symbol < ENDINGS
-                rows.append((
-                    len(tokens),
-                    int(len(tokens) - missing.sum()),
-                    float(seen.sum() - all_words * len(tokens)),
-                    float(following + (seen[shared] - totals[symbol[shared]]).sum()),
-                    [tokens[i] for i in np.flatnonzero(missing)],
-                ))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"], batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"],
-                )
+            done = 0
+            for part in portions(batch["text"]):
+                tokens = known.read(part)
+                missing = np.isnan(tokens.count)
+                seen = np.log10(np.where(missing, 0, tokens.count) + 1)
+                within = np.where(tokens.symbol < ENDINGS, seen - totals[tokens.symbol], 0)
+                codes, starts = tokens.codes, tokens.starts
+                sizes, left_out = np.diff(starts, append=len(codes)), missing[codes]
+                unknown = np.add.reduceat(left_out, starts, dtype=np.int64)
+                others = tokens.distinct.take(pa.array(codes[left_out]))
+                columns = {
+                    "row": batch["row"][done : done + len(part)],
+                    "doc_id": batch["doc_id"][done : done + len(part)],
+                    "n_tokens": pa.array(sizes, pa.int64()),
+                    "n_known": pa.array(sizes - unknown, pa.int64()),
+                    "base_score": pa.array(np.add.reduceat(seen[codes], starts) - all_words * sizes),
+                    "score": pa.array(np.add.reduceat(chances[known.pairs(tokens)] + within[codes], starts)),
+                    "others": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(unknown)], pa.int32()), others),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+                done += len(part)
 
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")
