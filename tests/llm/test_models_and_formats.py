@@ -56,20 +56,38 @@ def test_quality_on_held_out_texts(texts):
 def test_language_model_scores(texts):
     docs = texts.unionByName(texts.where("doc_id = 3"))
     train = docs.where("doc_id % 7 != 2")
-    model = language_model.learn_language_model(train, frequent=50, known_share=0.002)
+    model = language_model.learn_language_model(docs, F.expr("doc_id % 7 != 2"))
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
-    counts = Counter(t for r in train.collect() for t in tokens(r.text))
+    counts, pairs = Counter(), Counter()
+    for found in (tokens(r.text) for r in train.collect()):
+        counts.update(found)
+        pairs.update(zip([None, *found], found))
     total = sum(counts.values()) + len(counts) + 1
-    scored = language_model.score_texts(docs, model).collect()
+    scored = language_model.score_texts(model).collect()
     by_id = {r.doc_id: tokens(r.text) for r in docs.collect()}
-    assert len(scored) == docs.count() and model.tokens == sum(counts.values())
+    assert len(scored) == docs.count() and model.tokens == sum(counts.values()) and model.distinct == len(counts)
     for r in scored:
-        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in by_id[r.doc_id]))
-        assert (r.n_tokens, r.n_known) == (len(by_id[r.doc_id]), sum(t in counts for t in by_id[r.doc_id]))
+        found = by_id[r.doc_id]
+        assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in found))
+        assert (r.n_tokens, r.n_known) == (len(found), sum(t in counts for t in found))
+        seen = np.array([(pairs[p, t], counts[p], counts[t]) for p, t in zip([None, *found], found)])
+        assert r.score == pytest.approx(np.log10(model.chances(*seen.T)).sum())
     held = [r for r in scored if r.doc_id % 7 == 2]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    assert np.allclose((10.0 ** model.chances.astype(float)).sum(1), 1, atol=1e-3)
-    assert language_model.score_texts(docs.limit(0), model).count() == 0
+    for before in (None, *list(counts)[:20], "never seen"):
+        after = np.array([(pairs[before, t], counts[before], counts[t]) for t in [*counts, "never seen"]])
+        assert model.chances(*after.T).sum() == pytest.approx(1)
+    assert language_model.score_texts(language_model.learn_language_model(docs.limit(0))).count() == 0
+
+
+def test_language_model_counts_pairs_of_rare_words(spark):
+    """Each text joins two of many equally frequent words that always follow each other."""
+    rows = [(i, f"left{i % 2000}x right{i % 2000}x") for i in range(12_000)]
+    rows += [(-1, "left7x right7x"), (-2, "left7x right8x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_model.learn_language_model(docs, F.col("doc_id") >= 0)
+    scores = {r.doc_id: r.score for r in language_model.score_texts(model).where("doc_id < 0").collect()}
+    assert scores[-1] > scores[-2] + 2
 
 
 def test_chat_examples_restore_every_conversation(spark):

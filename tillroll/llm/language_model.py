@@ -1,31 +1,33 @@
 """Scoring texts by a word bigram model with deleted interpolation.
 
-A text's tokens are its lower-cased words and one end. Frequent words are symbols
-of their own; the others share a symbol with the words of the same ending, which
-keeps the table of symbol pairs to a fixed size whatever the corpus:
+A text's tokens are its lower-cased words and one end, which also stands before
+its first word. A token's probability mixes three estimates:
 
-    P(word | previous) = P(symbol | previous symbol) * P(word | symbol)
+    P(word | previous) = a * n(previous, word) / n(previous) + b * n(word) / tokens + c / (distinct + 1)
 
-The first factor mixes maximum-likelihood estimates of the pair, of the symbol
-alone and a uniform one. The mixture depends on how often the context was seen and
-is learned by expectation-maximisation: each half of the training texts is held
-out in turn and explained by the counts of the other. The second factor is the
-word's add-one share of its symbol's tokens, so an unseen word has a chance too.
+The last is the same for all words, one unseen word included. The weights a, b and
+c depend on how often the previous word was seen. Expectation-maximisation learns
+them: each half of the training texts is held out in turn and explained by the
+counts of the other.
 
-Word counts cover the whole corpus and are never gathered in one place. Tasks get
-the counts of words above a share of all tokens, which can't be many; the
-occurrences of other words, none of them frequent, meet their counts in a join.
+All words and all pairs of the corpus are counted, and the counts are never gathered
+in one place. Texts are read in portions. A portion sends each distinct word and
+pair once, as a 63-bit hash with its count, to the task that adds up its range of
+hashes, and gets back the totals. So a frequent pair costs no more than a rare one.
+Among a billion distinct pairs, the chance that any two share a hash is one in 20.
 """
 
 from __future__ import annotations
 
-import zlib
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,225 +35,256 @@ from tillroll.llm.words import coded_words, portions, utf8
 from tillroll.session import checkpoint_root
 
 TEXT_END = b" "  # no word holds a space
-ENDINGS = 250
-_WORDS_AT_ONCE = 1_000_000
+_ONLY_SCORED = 2  # stands for the half of texts that aren't learned from
+_LIMITS = 2.0 ** np.arange(0, 40, 2)  # of the context counts that share weights
+_STEPS = 8  # to a doubling: estimates that near count as equal when weights are learned
+_LEVELS = 512
 _ROUNDS = 30
+_PORTION = 1 << 24  # bytes of text; the larger, the fewer words and pairs are sent more than once
 
 
-def _ending(word: Column) -> Column:
-    return F.pmod(F.crc32(F.substring(word, -2, 2)), F.lit(ENDINGS)).cast("int")
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed with bytes of the same rank side by side."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return struct.pack("<Q", len(numbers)) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    (n,) = struct.unpack_from("<Q", data)
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
 @dataclass
-class Tokens:
-    """Some texts' tokens: ``codes`` says which of the distinct words each is, ``starts`` where each text begins."""
-
-    distinct: pa.Array
-    codes: np.ndarray
-    starts: np.ndarray
-    symbol: np.ndarray  # of each distinct word, as is count (NaN: not among the known ones)
-    count: np.ndarray
-
-
-class Vocabulary:
-    """Turns texts into symbols."""
-
-    def __init__(self, symbols: dict[bytes, int], counts: dict[bytes, int]):
-        self.symbols, self.counts = symbols, counts
-        self.size = ENDINGS + len(symbols)
-
-    def read(self, texts: pa.Array) -> Tokens:
-        distinct, codes, sizes = coded_words(texts)
-        last = np.cumsum(sizes + 1) - 1
-        all_codes = np.full(len(codes) + len(sizes), len(distinct))
-        is_word = np.ones(len(all_codes), bool)
-        is_word[last] = False
-        all_codes[is_word] = codes
-        found = [*distinct.to_pylist(), TEXT_END]
-        symbol = [zlib.crc32(w[-2:]) % ENDINGS if (s := self.symbols.get(w)) is None else ENDINGS + s for w in found]
-        count = np.fromiter((self.counts.get(w, np.nan) for w in found), float, len(found))
-        return Tokens(pa.concat_arrays([distinct, pa.array([TEXT_END])]), all_codes, last - sizes, np.array(symbol), count)
-
-    def pairs(self, tokens: Tokens) -> np.ndarray:
-        """Numbers of the (previous symbol, symbol) pairs; the last context is a text's start."""
-        symbols = tokens.symbol[tokens.codes]
-        before = np.roll(symbols, 1)
-        before[tokens.starts] = self.size
-        return before * self.size + symbols
-
-
-def mixture_weights(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the pair, single and uniform estimates for each context-frequency bucket, and the buckets' limits.
-
-    ``halves`` has the pair counts of each half of the texts: [half, context, symbol].
+class Pairs:
+    """The distinct (previous word, word) pairs of a portion and which of them each token ends."""
+
+    before: np.ndarray
+    word: np.ndarray
+    of_token: np.ndarray
+    times: np.ndarray
+
+
+def _pairs(codes: np.ndarray, sizes: np.ndarray, distinct: int) -> Pairs:
+    """``codes`` says which distinct word each token is; the last word is the end."""
+    before = np.roll(codes, 1)
+    before[np.cumsum(sizes) - sizes] = distinct - 1
+    pairs, of_token, times = np.unique(before * distinct + codes, return_inverse=True, return_counts=True)
+    return Pairs(pairs // distinct, pairs % distinct, of_token, times)
+
+
+def _keys(words: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """Hashes of the distinct words, which are odd, and then of the pairs, which are even."""
+    both = words[pairs.before] * np.uint64(0x9E3779B97F4A7C15) + words[pairs.word]
+    return np.r_[words | np.uint64(1), both & ~np.uint64(1)]
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for half in (0, 1, _ONLY_SCORED):
+            rows, done = batch.filter(pc.equal(batch["half"], half)), 0
+            for texts in portions(rows["text"], _PORTION):
+                distinct, codes, sizes = coded_words(texts)
+                tokens = np.full(len(codes) + len(sizes), len(distinct))
+                is_word = np.ones(len(tokens), bool)
+                is_word[np.cumsum(sizes + 1) - 1] = False
+                tokens[is_word] = codes
+                words = pd.util.hash_array(np.array([*distinct.to_pylist(), TEXT_END], object), categorize=False)
+                ids = rows["doc_id"][done : done + len(texts)].to_pylist()
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "part": pa.array([part], pa.int64()),
+                        "half": pa.array([half], pa.int32()),
+                        "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                        "sizes": [packed(sizes + 1)],
+                        "tokens": [packed(tokens)],
+                        "words": [packed(words)],
+                    }
+                )
+                part, done = part + 1, done + len(texts)
+
+
+def _asked(row: dict) -> tuple[np.ndarray, Pairs, np.ndarray, np.ndarray]:
+    """Tokens and pairs of a portion, and its hashes with the order in which they are sent."""
+    words, tokens = unpacked(row["words"]), unpacked(row["tokens"]).astype(np.int64)
+    pairs = _pairs(tokens, unpacked(row["sizes"]).astype(np.int64), len(words))
+    keys = _keys(words, pairs)
+    return tokens, pairs, keys, np.argsort(keys, kind="stable")
+
+
+def _count(texts: DataFrame, ranges: int) -> DataFrame:
+    """Adds to each portion how often its words and pairs occur in the training texts.
+
+    ``cells`` and ``times`` are what ``_held_out`` returns, and before it -1 with a number of
+    distinct words; these numbers add up to that of the whole corpus.
     """
-    size = halves.shape[2]
-    limits = 2.0 ** np.arange(0, 40, 2)
-    held = []
-    for half in (0, 1):
-        rest = halves[1 - half]
-        contexts, alone = rest.sum(1), rest.sum(0)
-        u, w = np.nonzero(halves[half])
-        estimates = np.stack(
-            [rest[u, w] / np.maximum(contexts[u], 1), alone[w] / max(alone.sum(), 1), np.full(len(u), 1 / size)]
+    starts = np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            tokens, pairs, keys, order = _asked(row)
+            times = np.r_[np.bincount(tokens, minlength=len(keys) - len(pairs.times)), pairs.times][order]
+            keys = keys[order]
+            cuts = [*np.searchsorted(keys, starts), len(keys)]
+            full = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "range": pa.array([i for i, _, _ in full], pa.int32()),
+                    "part": pa.array([row["part"]] * len(full), pa.int64()),
+                    "half": pa.array([row["half"]] * len(full), pa.int32()),
+                    "keys": pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in full], pa.binary()),
+                    "times": pa.array([packed(times[a:b]) for _, a, b in full], pa.binary()),
+                }
+            )
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(steps)) for steps in asked["keys"].to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.zeros((2, len(distinct)), np.int64)
+        for half, own, times in zip(asked["half"].to_pylist(), np.split(which, cuts), asked["times"]):
+            if half != _ONLY_SCORED:
+                totals[half, own] += unpacked(times.as_py()).astype(np.int64)  # a portion has each key once
+        words = np.count_nonzero(totals.any(0) & (distinct % 2 == 1))
+        return pa.table(
+            {
+                "part": asked["part"],
+                "range": asked["range"],
+                "first": pa.array([packed(totals[0, own]) for own in np.split(which, cuts)], pa.binary()),
+                "second": pa.array([packed(totals[1, own]) for own in np.split(which, cuts)], pa.binary()),
+                "new_words": pa.array([words] + [0] * len(cuts), pa.int64()),
+            }
         )
-        held.append((np.digitize(contexts[u], limits), halves[half][u, w], estimates))
-    buckets, times, estimates = (np.concatenate(x, axis=-1) for x in zip(*held))
-    weights = np.full((3, len(limits) + 1), 1 / 3)
+
+    def take(portion: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = portion.to_pylist()
+        answers = answers.sort_by("range")
+        _, pairs, _, order = _asked(row)
+        counts = np.empty((2, len(order)), np.int64)
+        for half, name in enumerate(("first", "second")):
+            counts[half, order] = np.concatenate([unpacked(a) for a in answers[name].to_pylist()])
+        n_words = len(order) - len(pairs.times)
+        cells, times = np.array([-1]), np.array([pc.sum(answers["new_words"]).as_py()])
+        if row["half"] != _ONLY_SCORED:
+            seen, tokens = _held_out(row["half"], pairs, counts[1 - row["half"]], n_words)
+            cells, times = np.r_[cells, seen], np.r_[times, tokens]
+        return pa.table(
+            {name: portion[name] for name in ("doc_ids", "sizes", "tokens")}
+            | {
+                "n_words": pa.array([n_words], pa.int64()),
+                "counts": pa.array([packed(counts.sum(0))], pa.binary()),
+                "cells": pa.array([cells], pa.list_(pa.int64())),
+                "times": pa.array([times], pa.list_(pa.int64())),
+            }
+        )
+
+    asked = texts.mapInArrow(ask, "range int, part long, half int, keys binary, times binary")
+    answers = asked.groupBy("range").applyInArrow(
+        add_up, "part long, range int, first binary, second binary, new_words long"
+    )
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        take,
+        "doc_ids array<long>, sizes binary, tokens binary, n_words long, counts binary, cells array<long>, times array<long>",
+    )
+
+
+def _held_out(half: int, pairs: Pairs, rest: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of about equal counts in the other half, ``rest``, and how many tokens of a portion are in each."""
+    single, pair = rest[:n_words].astype(float), rest[n_words:]
+    context = single[pairs.before]
+    share = _level(np.where(pair > 0, context / np.maximum(pair, 1), 0))
+    cell = (half * 32 + np.digitize(context, _LIMITS)) * _LEVELS + share
+    cells, of_cell = np.unique(cell * _LEVELS + _level(single)[pairs.word], return_inverse=True)
+    return cells, np.bincount(of_cell, pairs.times).astype(np.int64)
+
+
+def _level(x: np.ndarray) -> np.ndarray:
+    """0 for 0, else a number from 1 that grows with the logarithm of ``x``, which is 1 at least."""
+    return np.where(x > 0, 1 + np.rint(_STEPS * np.log2(np.maximum(x, 1))), 0).astype(np.int64)
+
+
+def mixture_weights(cells: np.ndarray, times: np.ndarray, distinct: int) -> np.ndarray:
+    """Weights of the pair, single and uniform estimates for each range of context counts."""
+    rest, single = np.divmod(cells, _LEVELS)
+    rest, share = np.divmod(rest, _LEVELS)
+    half, context = np.divmod(rest, 32)
+    tokens = np.bincount(half, times, 2)[::-1]  # those of the other half
+    amount = lambda level, sign: np.where(level > 0, 2.0 ** (sign * (level - 1) / _STEPS), 0)
+    estimates = np.stack(
+        [amount(share, -1), amount(single, 1) / np.maximum(tokens[half], 1), np.full(len(cells), 1 / (distinct + 1))]
+    )
+    weights = np.full((3, len(_LIMITS) + 1), 1 / 3)
     for _ in range(_ROUNDS):
-        parts = weights[:, buckets] * estimates
+        parts = weights[:, context] * estimates
         parts *= times / parts.sum(0)
-        expected = np.stack([np.bincount(buckets, p, len(limits) + 1) for p in parts]) + [[0.01], [0.1], [0.1]]
+        expected = np.stack([np.bincount(context, p, len(_LIMITS) + 1) for p in parts]) + [[0.01], [0.1], [0.1]]
         weights = expected / expected.sum(0)
     weights[:, 0] = [0, *weights[1:, 0] / weights[1:, 0].sum()]  # a context never seen has no pairs
-    return weights, limits
-
-
-def pair_chances(halves: np.ndarray) -> np.ndarray:
-    """log10 P(symbol | context) from all texts, with the mixture learned from their halves."""
-    weights, limits = mixture_weights(halves)
-    counts = halves.sum(0)
-    contexts, alone = counts.sum(1), counts.sum(0)
-    pair, single, uniform = weights[:, np.digitize(contexts, limits)][:, :, None]
-    alone_share = alone / alone.sum() if alone.any() else np.full(len(alone), 1 / len(alone))
-    return np.log10(pair * counts / np.maximum(contexts, 1)[:, None] + single * alone_share + uniform / len(alone))
+    return weights
 
 
 @dataclass
 class LanguageModel:
-    counts: DataFrame  # word, n: every training token
+    texts: DataFrame  # portions of the texts with the counts of their words and pairs
     tokens: int
     distinct: int
-    vocabulary: Vocabulary
-    symbol_totals: np.ndarray  # tokens and distinct words of each shared symbol, and one for unseen words
-    chances: np.ndarray
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for texts in (part for batch in batches for part in portions(batch["text"])):
-            distinct, codes, sizes = coded_words(texts)
-            times = np.bincount(codes, minlength=len(distinct))
-            held.append(pa.table({"word": distinct, "n": times}))
-            held.append(pa.table({"word": [TEXT_END], "n": [len(sizes)]}))
-            size += len(distinct)
-            if size > _WORDS_AT_ONCE:
-                yield from combined(held)
-                held, size = [], 0
-        if held:
-            yield from combined(held)
-
-    def combined(held: list[pa.Table]) -> list[pa.RecordBatch]:
-        counted = pa.concat_tables(held).group_by("word").aggregate([("n", "sum")])
-        return counted.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(max_chunksize=100_000)
-
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Pair counts of each half; ``texts`` has text and half (0 or 1)."""
-    sent = texts.sparkSession.sparkContext.broadcast((vocabulary.symbols, vocabulary.counts))
-    shape = (2, vocabulary.size + 1, vocabulary.size)
-    table_size = shape[1] * shape[2]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Vocabulary(*sent.value)
-        total = np.zeros(2 * table_size, np.int64)
-        for batch in batches:
-            for half in (0, 1):
-                for part in portions(batch.filter(pc.equal(batch["half"], half))["text"]):
-                    total[half * table_size :][:table_size] += np.bincount(known.pairs(known.read(part)), minlength=table_size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["pair", "n"])
-
-    summed = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    halves = np.zeros(2 * table_size)
-    halves[summed["pair"].to_numpy()] = summed["n"].to_numpy()
-    return halves.reshape(shape)
-
-
-def learn_language_model(docs: DataFrame, frequent: int = 1_000, known_share: float = 2e-6) -> LanguageModel:
-    """Counts all words of ``docs`` (doc_id, text) and learns how their symbols follow each other.
-
-    ``frequent`` words are symbols of their own. Words above ``known_share`` of all
-    tokens are sent to every task: at most 1 / ``known_share`` of them exist.
+    weights: np.ndarray
+
+    def chances(self, pair: np.ndarray, context: np.ndarray, single: np.ndarray) -> np.ndarray:
+        """P(word | previous) from the counts of the pair, of the previous word and of the word."""
+        a, b, c = self.weights[:, np.digitize(context, _LIMITS)]
+        return a * pair / np.maximum(context, 1) + b * single / max(self.tokens, 1) + c / (self.distinct + 1)
+
+
+def learn_language_model(docs: DataFrame, learn_from: Column | None = None) -> LanguageModel:
+    """Counts all words and pairs of the rows of ``docs`` (doc_id, text) that meet ``learn_from``, or of all rows.
+
+    The model knows the counts that the texts of ``docs`` need, so texts that are
+    only to be scored belong there too.
     """
     checkpoint_root(docs.sparkSession)
-    counts = _count_words(docs.select(utf8("text").alias("text"))).checkpoint()
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.where(F.col("n") >= max(1, tokens * known_share)).orderBy(F.desc("n"), "word").toArrow()
-    known = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
-    own = [TEXT_END, *(w for w in list(known)[: frequent + 1] if w != TEXT_END)][: frequent + 1]
-    vocabulary = Vocabulary({w: i for i, w in enumerate(own)}, known)
-    totals = np.ones(ENDINGS)
-    for ending, n in counts.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("n") + F.count(F.lit(1))).collect():
-        totals[ending] += n
-    for word in own:
-        if word in known:
-            totals[zlib.crc32(word[-2:]) % ENDINGS] -= known[word] + 1
     half = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)).cast("int")
-    chances = pair_chances(_count_pairs(docs.select(utf8("text").alias("text"), half.alias("half")), vocabulary))
-    return LanguageModel(counts, tokens, distinct, vocabulary, totals, chances.astype(np.float32))
+    if learn_from is not None:
+        half = F.when(learn_from, half).otherwise(_ONLY_SCORED)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), half.alias("half"))
+    read = rows.mapInArrow(
+        _read, "part long, half int, doc_ids array<long>, sizes binary, tokens binary, words binary"
+    ).checkpoint()
+    texts = _count(read, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    cells = texts.select(F.explode(F.arrays_zip("cells", "times")).alias("seen"))
+    cells = cells.groupBy(F.col("seen.cells").alias("cell")).agg(F.sum("seen.times").alias("n")).toArrow()
+    cell, times = cells["cell"].to_numpy(), cells["n"].to_numpy()
+    distinct, learned = int(times[cell < 0].sum()), cell >= 0
+    weights = mixture_weights(cell[learned], times[learned], distinct)
+    return LanguageModel(texts, int(times[learned].sum()), distinct, weights)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The model's log10 probability of each row's whole text.
+def score_texts(model: LanguageModel) -> DataFrame:
+    """The log10 probability of each whole text that the model was given.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored, null texts count as
-    empty (an end alone), and rows that repeat an id are scored one by one. Returns
-    doc_id, n_tokens, n_known (tokens seen in training), base_score (of single words
-    with add-one smoothing) and score.
+    Null texts count as empty (an end alone), and rows that repeat an id are scored
+    one by one. Returns doc_id, n_tokens, n_known (tokens seen in training),
+    base_score (of single words with add-one smoothing) and score.
     """
-    vocabulary = model.vocabulary
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary.symbols, vocabulary.counts, model.chances, np.log10(model.symbol_totals)))
-    all_words = float(np.log10(model.tokens + model.distinct + 1))
+    known = LanguageModel(None, model.tokens, model.distinct, model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, counts, chances, totals = sent.value
-        known, chances = Vocabulary(symbols, counts), chances.ravel()
-        totals = np.r_[totals, np.zeros(len(symbols))]
-        for batch in batches:
-            done = 0
-            for part in portions(batch["text"]):
-                tokens = known.read(part)
-                missing = np.isnan(tokens.count)
-                seen = np.log10(np.where(missing, 0, tokens.count) + 1)
-                within = np.where(tokens.symbol < ENDINGS, seen - totals[tokens.symbol], 0)
-                codes, starts = tokens.codes, tokens.starts
-                sizes, left_out = np.diff(starts, append=len(codes)), missing[codes]
-                unknown = np.add.reduceat(left_out, starts, dtype=np.int64)
-                others = tokens.distinct.take(pa.array(codes[left_out]))
-                columns = {
-                    "row": batch["row"][done : done + len(part)],
-                    "doc_id": batch["doc_id"][done : done + len(part)],
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sizes, tokens = (unpacked(row[x]).astype(np.int64) for x in ("sizes", "tokens"))
+            pairs, starts = _pairs(tokens, sizes, row["n_words"]), np.cumsum(sizes) - sizes
+            counts = unpacked(row["counts"]).astype(float)
+            single, pair = counts[: row["n_words"]], counts[row["n_words"] :]
+            alone = np.log10((single + 1) / (known.tokens + known.distinct + 1))
+            chances = np.log10(known.chances(pair, single[pairs.before], single[pairs.word]))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "n_tokens": pa.array(sizes, pa.int64()),
-                    "n_known": pa.array(sizes - unknown, pa.int64()),
-                    "base_score": pa.array(np.add.reduceat(seen[codes], starts) - all_words * sizes),
-                    "score": pa.array(np.add.reduceat(chances[known.pairs(tokens)] + within[codes], starts)),
-                    "others": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(unknown)], pa.int32()), others),
+                    "n_known": pa.array(np.add.reduceat(single[tokens] > 0, starts, dtype=np.int64)),
+                    "base_score": pa.array(np.add.reduceat(alone[tokens], starts)),
+                    "score": pa.array(np.add.reduceat(chances[pairs.of_token], starts)),
                 }
-                yield pa.RecordBatch.from_pydict(columns)
-                done += len(part)
+            )
 
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")
-    )
-    scored = texts.mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, others array<binary>"
-    ).checkpoint()
-    # The words left out above: the same log10(count + 1) is missing from both scores.
-    others = (
-        scored.select("row", F.explode("others").alias("word"))
-        .join(model.counts, "word")
-        .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("seen"))
-    )
-    seen, found = F.coalesce("seen", F.lit(0.0)), F.coalesce("found", F.lit(0))
-    return scored.drop("others").join(others, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + found).alias("n_known"),
-        (F.col("base_score") + seen).alias("base_score"),
-        (F.col("score") + seen).alias("score"),
-    )
+    return model.texts.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")

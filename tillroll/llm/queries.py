@@ -70,8 +70,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a model of six sevenths of them."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
-    model = language_model.learn_language_model(docs.where(~held_out))
-    return language_model.score_texts(docs, model).select(
+    model = language_model.learn_language_model(docs, ~held_out)
+    return language_model.score_texts(model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
