@@ -133,11 +133,11 @@ def test_page_text_takes_nulls(spark):
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files of TOKENIZER_DIR")
 def test_token_files_round_trip(spark, tmp_path):
-    rows = [(5, "Hello  world, it's\n fine"), (2, None), (9, ""), (3, "é<|endoftext|> x　y 漢字"), (3, "again"), (None, "no id"), (4, "ab cd " * 50_000)]
+    rows = [(5, "Hello  world, it's\n fine"), (2, None), (9, ""), (3, "é<|endoftext|> x　y 漢字"), (3, "again"), (6, "a <|endoftext|> b"), (None, "no id"), (4, "ab cd " * 50_000)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, file string").repartition(3)
     token_files.write_token_files(docs, TOKENIZER, f"{tmp_path}/tokens")
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
+    assert len(tokenizer.encode("a <|endoftext|> b", add_special_tokens=False).ids) == 4
     start, want = 0, []
     for doc, text in sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1] or "")):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]

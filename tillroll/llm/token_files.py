@@ -54,18 +54,19 @@ class Encoder(dict):
 
     Byte-level tokenizers always start a new token at a space that a word follows,
     so such pieces can be encoded once, by the tokenizer's own splitter and model. A
-    text with other white space around its spaces is encoded as a whole, as are all
-    texts of other kinds of tokenizers.
+    text with other white space around its spaces is encoded as a whole, as are texts
+    that hold the string of an added token, such as an end-of-text mark, and all texts
+    of other kinds of tokenizers.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True  # in a text their strings are ordinary text
         self.tokenizer = tokenizer
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.code = "H" if self.width == 2 else "I"
         splitter = tokenizer.pre_tokenizer
         self.in_pieces = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
         self.in_pieces = self.in_pieces and not splitter.add_prefix_space
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.marks: dict[str, bytes] = {}
         self.split, self.model = splitter and splitter.pre_tokenize_str, tokenizer.model.tokenize
 
@@ -97,7 +98,7 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not self.in_pieces:
+        if not self.in_pieces or any(added in text for added in self.added):
             return self.direct(text)
         first, *rest = text.split(" ")
         try:
