@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import chat, html_text, language_model, quality, token_files, toxicity
+from tillroll.llm import chat, html_text, language_model, logistic, quality, token_files, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -53,6 +53,25 @@ def test_quality_on_held_out_texts(texts):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_tells_all_sources_and_languages_apart(spark):
+    """The texts are alike; only the source says which are good, or only the language."""
+    for column, other in (("source", "lang"), ("lang", "source")):
+        rows = [(i, "some words", f"v{i % 100}", "same", 10, int(i % 100 < 50)) for i in range(6000)]
+        rows.append((-1, "some words", "never seen", "same", 10, None))
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, {column} string, {other} string, n_chars long, quality int")
+        model = quality.learn_quality(docs.drop("quality"), docs.select("doc_id", "quality"), F.col("doc_id") % 7 != 0)
+        scored = docs.withColumn("score", quality.quality(model)).collect()
+        assert all((r.score >= 0.5) == (r.quality == 1) for r in scored if r.doc_id >= 0)
+        assert all(0.1 < r.score < 0.9 for r in scored if r.doc_id < 0)
+
+
+def test_groups_have_weights_as_indicators_do():
+    pick = np.random.default_rng(3)
+    x, group, target = pick.normal(size=(300, 2)), pick.integers(0, 7, 300), pick.integers(0, 2, 300)
+    plain = logistic.fit(np.c_[x, group[:, None] == np.arange(7)], target, penalty=1.0)
+    assert np.allclose(logistic.fit(np.c_[x, group], target, penalty=1.0, groups=7), plain, atol=1e-5)
+
+
 def test_language_model_scores(texts):
     docs = texts.unionByName(texts.where("doc_id = 3"))
     train = docs.where("doc_id % 7 != 2")

@@ -1,4 +1,8 @@
-"""Logistic regression of small dense samples."""
+"""Logistic regression of small samples.
+
+With ``groups``, the last column of the features isn't a number but says which of so
+many groups a row belongs to. Each group has a weight of its own, after the others.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +17,34 @@ def with_constant(features: np.ndarray) -> np.ndarray:
     return np.c_[np.ones(len(features)), features]
 
 
-def fit(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+def line(features: np.ndarray, weights: np.ndarray, groups: int = 0) -> np.ndarray:
+    """The log-odds of each row."""
+    if not groups:
+        return with_constant(features) @ weights
+    return with_constant(features[:, :-1]) @ weights[:-groups] + weights[-groups:][features[:, -1].astype(int)]
+
+
+def fit(features: np.ndarray, target: np.ndarray, penalty: float = 1e-3, groups: int = 0) -> np.ndarray:
     """Weights (a constant first) by Newton's method; ``target`` may lie between 0 and 1."""
-    design = with_constant(features)
-    weights = np.zeros(design.shape[1])
+    design = with_constant(features[:, :-1] if groups else features)
+    group = features[:, -1].astype(int) if groups else None
+    size = design.shape[1]
+    weights = np.zeros(size + groups)
     for _ in range(50):
-        p = sigmoid(design @ weights)
-        slope = design.T @ (target - p) - penalty * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + penalty * np.eye(len(weights))
-        step = np.clip(np.linalg.solve(curve, slope), -5, 5)
+        p = sigmoid(line(features, weights, groups))
+        spread = p * (1 - p)
+        slope = design.T @ (target - p) - penalty * weights[:size]
+        curve = (design * spread[:, None]).T @ design + penalty * np.eye(size)
+        if groups:
+            # No row is in two groups, so their part of the matrix is diagonal and can be eliminated.
+            own_slope = np.bincount(group, target - p, groups) - penalty * weights[size:]
+            own = np.bincount(group, spread, groups) + penalty
+            shared = np.stack([np.bincount(group, column * spread, groups) for column in design.T])
+            first = np.linalg.solve(curve - (shared / own) @ shared.T, slope - shared @ (own_slope / own))
+            step = np.r_[first, (own_slope - shared.T @ first) / own]
+        else:
+            step = np.linalg.solve(curve, slope)
+        step = np.clip(step, -5, 5)
         weights += step
         if abs(step).max() < 1e-6:
             break

@@ -9,7 +9,6 @@ labelled documents set apart, the two opinions are then calibrated and combined.
 from __future__ import annotations
 
 import string
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -25,7 +24,6 @@ from tillroll.llm.words import utf8, words
 from tillroll.session import checkpoint_root
 
 _MARKS = np.frombuffer(string.punctuation.encode(), np.uint8)
-_SLOTS = 32  # sources and languages are hashed into so many indicators each
 _SURE = 0.95
 
 
@@ -49,51 +47,62 @@ def text_features(text: bytes) -> list[float]:
     ]
 
 
-def metadata_features(lang: str | None, source: str | None, chars: float | None) -> list[float]:
-    features = np.zeros(2 * _SLOTS + 2)
-    features[zlib.crc32(repr(lang).encode()) % _SLOTS] = 1
-    features[_SLOTS + zlib.crc32(repr(source).encode()) % _SLOTS] = 1
-    missing = chars is None or chars != chars
-    features[-2:] = missing, 0 if missing else np.log1p(max(chars, 0)) / 10
-    return features.tolist()
+@dataclass
+class Metadata:
+    """Turns metadata into features: an indicator for each known language and source, and one for all others."""
 
+    langs: dict[str | None, int]
+    sources: dict[str | None, int]
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _text_view(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield pd.Series([text_features(text) for text in batch], dtype=object)
+    @property
+    def groups(self) -> int:
+        return len(self.sources) + 1
+
+    def features(self, rows: pd.DataFrame) -> np.ndarray:
+        """Takes lang, source and n_chars; the last column is the source's number."""
+        lang, source = (
+            np.fromiter((known.get(value, len(known)) for value in rows[name]), int, len(rows))
+            for name, known in (("lang", self.langs), ("source", self.sources))
+        )
+        chars = rows["n_chars"].to_numpy(float, na_value=np.nan)
+        length = np.log1p(np.maximum(np.nan_to_num(chars), 0)) / 10
+        return np.c_[lang[:, None] == np.arange(len(self.langs) + 1), np.isnan(chars), length, source]
+
+
+def known_metadata(rows: pd.DataFrame) -> Metadata:
+    return Metadata(*({value: i for i, value in enumerate(rows[name].unique())} for name in ("lang", "source")))
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
-def _metadata_view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+def _text_view(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
-        yield pd.Series([metadata_features(*row) for row in batch.itertuples(index=False)], dtype=object)
+        yield pd.Series([text_features(text) for text in batch], dtype=object)
 
 
-def _views() -> list[Column]:
-    about = F.struct(F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("double"))
-    return [_text_view(utf8("text")).alias("text_view"), _metadata_view(about).alias("metadata_view")]
+def _about() -> list[Column]:
+    return [F.col(name).cast(kind).alias(name) for name, kind in (("lang", "string"), ("source", "string"), ("n_chars", "double"))]
 
 
 @dataclass
 class Quality:
     views: list[np.ndarray]  # weights of the text and the metadata classifier
     together: np.ndarray  # weights of their calibrated opinions
+    metadata: Metadata
 
 
 def co_train(
-    views: list[np.ndarray], label: np.ndarray, unlabelled: list[np.ndarray], rounds: int
+    views: list[np.ndarray], label: np.ndarray, unlabelled: list[np.ndarray], rounds: int, groups: tuple[int, int] = (0, 0)
 ) -> list[np.ndarray]:
-    """Weights of both views' classifiers. In a round, at most a tenth of the unlabelled rows get a label from a view."""
+    """Weights of both views' classifiers; ``groups`` is as in ``logistic``. In a round, at most a tenth of the unlabelled rows get a label from a view."""
     taught = [np.full(len(unlabelled[0]), np.nan) for _ in views]
     weights = []
     for _ in range(rounds + 1):
         weights = []
-        for view, pool, extra in zip(views, unlabelled, taught):
+        for view, pool, extra, n in zip(views, unlabelled, taught, groups):
             told = ~np.isnan(extra)
-            weights.append(logistic.fit(np.r_[view, pool[told]], np.r_[label, extra[told]], penalty=1.0))
+            weights.append(logistic.fit(np.r_[view, pool[told]], np.r_[label, extra[told]], penalty=1.0, groups=n))
         for own, other in ((0, 1), (1, 0)):
-            p = logistic.sigmoid(logistic.with_constant(unlabelled[own]) @ weights[own])
+            p = logistic.sigmoid(logistic.line(unlabelled[own], weights[own], groups[own]))
             sure = np.flatnonzero((np.maximum(p, 1 - p) >= _SURE) & np.isnan(taught[other]))
             sure = sure[np.argsort(-np.maximum(p, 1 - p)[sure], kind="stable")][: len(p) // 10 + 1]
             taught[other][sure] = p[sure] >= 0.5
@@ -117,14 +126,17 @@ def learn_quality(
     key = F.xxhash64("doc_id", F.lit(5))
     picked = ids.where("quality IS NOT NULL").orderBy(key, "doc_id").limit(most_rows)
     picked = picked.unionByName(ids.where("quality IS NULL").orderBy(key, "doc_id").limit(most_rows)).dropDuplicates(["doc_id"])
-    rows = docs.join(F.broadcast(picked), "doc_id").select("quality", key.alias("key"), *_views()).toArrow().to_pandas()
-    views = [np.array(rows[v].tolist(), float).reshape(len(rows), -1) for v in ("text_view", "metadata_view")]
+    text_view = _text_view(utf8("text")).alias("text_view")
+    rows = docs.join(F.broadcast(picked), "doc_id").select("quality", key.alias("key"), text_view, *_about()).toArrow().to_pandas()
     label = rows["quality"].to_numpy(float)
     apart = rows["key"].to_numpy() % 4 == 0
     learns, calibrates, free = ~np.isnan(label) & ~apart, ~np.isnan(label) & apart, np.isnan(label)
-    weights = co_train([v[learns] for v in views], label[learns], [v[free] for v in views], rounds)
-    opinions = np.stack([logistic.with_constant(v[calibrates]) @ w for v, w in zip(views, weights)], axis=1)
-    return Quality(weights, logistic.fit(opinions, logistic.drawn_in(label[calibrates]), penalty=0.1))
+    metadata = known_metadata(rows[~calibrates])
+    views = [np.array(rows["text_view"].tolist(), float).reshape(len(rows), -1), metadata.features(rows)]
+    groups = (0, metadata.groups)
+    weights = co_train([v[learns] for v in views], label[learns], [v[free] for v in views], rounds, groups)
+    opinions = np.stack([logistic.line(v[calibrates], w, n) for v, w, n in zip(views, weights, groups)], axis=1)
+    return Quality(weights, logistic.fit(opinions, logistic.drawn_in(label[calibrates]), penalty=0.1), metadata)
 
 
 def quality(model: Quality) -> Column:
@@ -133,10 +145,16 @@ def quality(model: Quality) -> Column:
     Nulls are allowed in all of them; a null text counts as empty.
     """
 
-    def opinion(view: Column, weights: np.ndarray) -> Column:
-        terms = F.zip_with(view, F.array(*[F.lit(float(w)) for w in weights[1:]]), lambda x, w: x * w)
-        return F.aggregate(terms, F.lit(float(weights[0])), lambda total, x: total + x)
+    text_weights, metadata_weights = model.views
+    metadata = model.metadata
+
+    @F.pandas_udf(DoubleType())
+    def by_metadata(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(logistic.line(metadata.features(batch), metadata_weights, metadata.groups))
 
-    constant, *shares = map(float, model.together)
-    line = sum((F.lit(s) * opinion(v, w) for s, v, w in zip(shares, _views(), model.views)), F.lit(constant))
+    terms = F.zip_with(_text_view(utf8("text")), F.array(*[F.lit(float(w)) for w in text_weights[1:]]), lambda x, w: x * w)
+    by_text = F.aggregate(terms, F.lit(float(text_weights[0])), lambda total, x: total + x)
+    constant, text_share, metadata_share = map(float, model.together)
+    line = F.lit(constant) + F.lit(text_share) * by_text + F.lit(metadata_share) * by_metadata(F.struct(*_about()))
     return 1 / (1 + F.exp(-line))
