@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_dedup, html_text, language_model, mixing, quality, simhash, token_files, toxicity
+from tillroll.llm import decontamination, exact_dedup, html_text, language_model, mixing, packing, quality, simhash, token_files, toxicity
 from tillroll.session import checkpoint_root
 
 
@@ -94,3 +94,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn_quality(docs, _table(spark, data_dir, "labels"), ~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model).alias("score"))
     return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 ids."""
+    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file).drop("ids")

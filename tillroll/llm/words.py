@@ -47,9 +47,13 @@ def portions(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
             yield texts[start:end]
 
 
-def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct ``words`` of UTF-8 texts, which of them each word is, and how many words each text has."""
-    found = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+def coded_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct ``words`` of UTF-8 texts, which of them each word is, and how many words each text has.
+
+    Without ``lower``, capitals stay as they are.
+    """
+    texts = texts.view(pa.string())
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = found.flatten().dictionary_encode()
     distinct, codes = coded.dictionary.view(pa.binary()), coded.indices.to_numpy()
     sizes = pc.list_value_length(found).to_numpy()
