@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -37,7 +38,8 @@ _SWEEPS = 100
 _KNOWN_WORDS = 500_000
 _LONGEST_KNOWN = 64
 _RANKS = 40  # bits for the number of a piece among those of its length
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")  # letters and marks after them, without apostrophes
+_LATIN_LETTERS = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+_PLAIN_WORD = re.compile(rf"([A-Za-z{_LATIN_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")  # letters and marks after them, without apostrophes
 
 
 def exact_patterns(size: int) -> np.ndarray:
@@ -132,11 +134,11 @@ def plan_sequences(histogram: np.ndarray) -> Sequences:
 
 
 class WordEncoder(dict):
-    """Token ids of words as packed 32-bit numbers, remembered by word.
+    """Token ids of words as packed 32-bit numbers, remembered by word in lower case without marks.
 
-    Serves tokenizers that split at white space, then into lower-case letters and marks.
-    Words of ASCII letters go to the model at once, others through the whole tokenizer.
-    Texts for other tokenizers are encoded as a whole.
+    Serves tokenizers that split at white space, then into lower-case letters and marks, and
+    whose models read bytes as characters. Words of Latin letters go to the model at once,
+    others through the whole tokenizer. Texts for other tokenizers are encoded as a whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -144,20 +146,21 @@ class WordEncoder(dict):
         change, split = tokenizer.normalizer, tokenizer.pre_tokenizer
         probe = split.pre_tokenize_str(change.normalize_str("Ab,. \n\tcD")) if change and split else []
         self.in_words = [part for part, _ in probe] == ["ab", ",.", "cd"]
+        self.as_bytes = {ord(c): split.pre_tokenize_str(c)[0][0] for c in _LATIN_LETTERS} if self.in_words else {}
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := _PLAIN_WORD.fullmatch(text):
+    def __missing__(self, word: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word):
             letters, marks = plain.groups()
-            if marks:
-                ids = self[letters.lower().encode()] + self[marks.encode()]
-            else:
-                ids = np.array([token.id for token in self.model(text.lower())], "<u4").tobytes()
+            small = letters.lower()
+            if marks or small != word:
+                return self[small] + self[marks] if marks else self[small]
+            text = small if small.isascii() else small.translate(self.as_bytes)
+            ids = array("I", [token.id for token in self.model(text)]).tobytes()
         else:
-            ids = self.direct(text)
+            ids = self.direct(word)
         if len(word) <= _LONGEST_KNOWN:
             if len(self) >= _KNOWN_WORDS:
                 self.clear()
@@ -171,13 +174,10 @@ class WordEncoder(dict):
             return
         for portion in portions(texts):
             words, codes, sizes = coded_words(portion, lower=False)
-            known = [self[word] for word in words.to_pylist()]
-            ids, length = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
-            first, each = (np.cumsum(length) - length)[codes], length[codes]
-            ends = np.cumsum(each)
-            ids = ids[np.repeat(first - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
-            cuts = np.r_[0, ends][np.r_[0, np.cumsum(sizes)]]
-            yield from (ids[start:end].tobytes() for start, end in zip(cuts, cuts[1:]))
+            known = pa.array([self[word] for word in words.view(pa.string()).to_pylist()], pa.large_binary())
+            _, ends, ids = known.take(pa.array(codes)).buffers()
+            cuts = np.frombuffer(ends, np.int64)[np.r_[0, np.cumsum(sizes)]] if len(codes) else np.zeros(len(sizes) + 1, np.int64)
+            yield from (bytes(ids[start:end]) if end > start else b"" for start, end in zip(cuts.tolist(), cuts[1:].tolist()))
 
 
 @lru_cache(maxsize=1)
