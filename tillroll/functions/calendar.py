@@ -1,6 +1,8 @@
 """Calendar columns derived from a wall-clock invoice time."""
 
-from pyspark.sql import Column
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Short weekday labels, Monday first (weekday index 0..6).
@@ -61,3 +63,13 @@ def whole_days(start: Column, end: Column) -> Column:
 
 def month_start(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
+
+
+def wall_clock(at: datetime) -> Column:
+    """A time as it stands on the clock, whatever the time zones of Python and of the session."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def latest_time(sales: DataFrame) -> datetime:
+    """Time of the latest line; any time does for an empty table."""
+    return sales.agg(F.max("invoicedate")).first()[0] or datetime(1970, 1, 1)

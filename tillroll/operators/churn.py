@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import seconds_between
+from tillroll.functions.calendar import latest_time, seconds_between, wall_clock
 
 FEATURES = ["orders_log", "revenue_log", "silence_log", "tenure_log", "overdue"]
 
@@ -29,15 +29,15 @@ class ChurnModel:
 
 def purchase_habits(sales: DataFrame, at: datetime) -> DataFrame:
     """One row per customer with a line up to ``at``: orders and features, from those lines alone."""
-    known = sales.where(F.col("invoicedate") <= F.lit(at).cast("timestamp_ntz"))
+    known = sales.where(F.col("invoicedate") <= wall_clock(at))
     orders = known.groupBy("customer_id", "invoice").agg(
         F.sum("revenue").alias("rev"), F.min("invoicedate").alias("first"), F.max("invoicedate").alias("last")
     )
     per = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("rev").alias("rev"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    silence = seconds_between(F.col("last"), F.lit(at).cast("timestamp_ntz")) / 86_400
-    tenure = seconds_between(F.col("first"), F.lit(at).cast("timestamp_ntz")) / 86_400
+    silence = seconds_between(F.col("last"), wall_clock(at)) / 86_400
+    tenure = seconds_between(F.col("first"), wall_clock(at)) / 86_400
     return per.select(
         "customer_id",
         "orders",
@@ -53,7 +53,7 @@ def purchase_habits(sales: DataFrame, at: datetime) -> DataFrame:
 def with_churned(habits: DataFrame, sales: DataFrame, at: datetime, until: datetime) -> DataFrame:
     """Adds whether the customer has no line after ``at``, up to ``until``."""
     time = F.col("invoicedate")
-    later = sales.where((time > F.lit(at).cast("timestamp_ntz")) & (time <= F.lit(until).cast("timestamp_ntz")))
+    later = sales.where((time > wall_clock(at)) & (time <= wall_clock(until)))
     back = later.select("customer_id").distinct().withColumn("_back", F.lit(True))
     return habits.join(back, "customer_id", "left").withColumn("churned", F.col("_back").isNull()).drop("_back")
 
@@ -75,11 +75,6 @@ def churn_probability(habits: DataFrame, model: ChurnModel) -> DataFrame:
     return model.fitted.transform(habits).withColumn("churn_probability", vector_to_array("probability")[1])
 
 
-def latest_time(sales: DataFrame) -> datetime:
-    """Time of the latest line; any time does for an empty table."""
-    return sales.agg(F.max("invoicedate")).first()[0] or datetime(1970, 1, 1)
-
-
 def churn_backtest(sales: DataFrame, days: int = 90) -> DataFrame:
     """What the model would have said ``days`` days before the latest line, and who did churn since.
 
@@ -95,4 +90,4 @@ def churn_scores(sales: DataFrame, days: int = 90) -> DataFrame:
     """Every customer's chance of buying nothing in the ``days`` days after the latest line."""
     latest = latest_time(sales)
     scored = churn_probability(purchase_habits(sales, latest), learn_churn(sales, latest, days))
-    return scored.select("customer_id", F.lit(latest).cast("timestamp_ntz").alias("scored_at"), "churn_probability")
+    return scored.select("customer_id", wall_clock(latest).alias("scored_at"), "churn_probability")

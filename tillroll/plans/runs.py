@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import session
+from tillroll.functions.calendar import latest_time
 from tillroll.operators import (
     approx,
     baskets,
@@ -31,6 +32,7 @@ from tillroll.operators import (
     planning,
     products,
     profiling,
+    recommendations,
     trends,
     validation,
     winback,
@@ -371,6 +373,14 @@ def churn_prediction(spark, data_dir):
     return churn.churn_backtest(lines)
 
 
+def product_recommendations(spark, data_dir):
+    """Writes every customer's current recommendations; returns those of 90 days before, to hold against what was bought."""
+    lines = sales(spark, data_dir)
+    now = recommendations.recommend_products(lines, latest_time(lines))
+    write_table(now, f"{out_root(spark, data_dir)}/product_recommendations")
+    return recommendations.recommendation_backtest(lines)
+
+
 def winback_mailing(spark, data_dir):
     """Writes the mailing list, replacing the previous one, and reads it back."""
     path = write_table(winback.winback_mailing(sales(spark, data_dir)), f"{out_root(spark, data_dir)}/winback_mailing")
