@@ -30,10 +30,17 @@ def test_cleaning_job_writes_fact_and_audit(spark):
     assert spark.read.parquet(out.tables["customer_summary"]).count() == 2
 
 
-def test_cleaning_job_writes_nothing_when_a_check_fails(spark):
-    # A made-up line whose price is zero at three decimals: it survives cleaning and fails the revenue check.
+def test_sales_of_a_fraction_of_a_penny_pass(spark):
     tiny = [("2001", "1", "X", 1, "2011-01-01 10:00:00", 0.0004, "7", "UK")]
     scratch, paths = _extracts(spark, DIRTY, tiny)
+    fact = jobs.read_fact(spark, jobs.build_sales_fact(spark, paths, f"{scratch}/out").tables["sales_fact"])
+    assert [float(r.revenue) for r in fact.where("invoice = '2001'").collect()] == [0.0]
+
+
+def test_cleaning_job_writes_nothing_when_a_check_fails(spark):
+    # A made-up line whose price is zero at three decimals, so its total isn't quantity times price any more.
+    tiny = [("2001", "1", "X", 100, "2011-01-01 10:00:00", 0.0004, "7", "UK")]
+    scratch, paths = _extracts(spark, DIRTY, tiny)
     with pytest.raises(ValidationError):
         jobs.build_sales_fact(spark, paths, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")

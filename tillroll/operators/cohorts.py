@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import month_start
+from tillroll.functions.calendar import month_start, whole_days
 from tillroll.functions.money import rounded_ratio
 from tillroll.functions.money import sql_rounded_ratio as R
 from tillroll.schema import MONEY_SUM
@@ -111,6 +111,36 @@ _SQL_CM = """
         FROM retail_sales GROUP BY 1, 2) m
 """
 
+
+def second_purchase_curve(sales: DataFrame) -> DataFrame:
+    """Share of new customers who have ordered again within so many days, counting fairly those who haven't yet.
+
+    One row per number of days after which someone's second order came. Customers still waiting
+    count as at risk until the latest line (Kaplan-Meier). Grouped by day, so the running figures
+    cover as many rows as the calendar has days.
+    """
+    orders = sales.groupBy("customer_id", "invoice").agg(F.min("invoicedate").alias("at"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("at", "invoice"))
+    first = orders.withColumn("place", place).where(F.col("place") <= 2).groupBy("customer_id")
+    waits = first.agg(F.min("at").alias("start"), F.max("at").alias("end"), (F.count(F.lit(1)) == 2).alias("back"))
+    until = F.when(F.col("back"), F.col("end")).otherwise(sales.agg(F.max("invoicedate")).scalar())
+    days = waits.groupBy(whole_days(F.col("start"), until).alias("day")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("back").alias("returned")
+    )
+    left = days.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("day")))).where("returned > 0")
+    still_waiting = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("day"))
+    return left.select("day", "at_risk", "returned", (1 - still_waiting).alias("returned_share")).orderBy("day")
+
+
+SECOND_PURCHASE_CURVE_SQL = """
+WITH o AS (SELECT customer_id, invoice, min(invoicedate) AS t FROM retail_sales GROUP BY customer_id, invoice),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t, invoice) AS k FROM o),
+w AS (SELECT customer_id, min(t) AS a, max(t) AS b, count(*) = 2 AS back FROM r WHERE k <= 2 GROUP BY customer_id),
+d AS (SELECT back, CAST(floor(epoch(CASE WHEN back THEN b ELSE (SELECT max(invoicedate) FROM retail_sales) END - a) / 86400) AS INTEGER) AS day FROM w),
+n AS (SELECT e.day, (SELECT count(*) FROM d WHERE d.day >= e.day) AS at_risk, count(*) AS returned FROM d e WHERE back GROUP BY e.day)
+SELECT day, at_risk, returned, 1 - product(1 - returned / at_risk) OVER (ORDER BY day) AS returned_share FROM n ORDER BY day
+"""
+
 NEW_VS_REPEAT_SQL = f"""
 SELECT order_month, CAST(count_if(order_month = first_month) AS BIGINT) AS new_customers,
        CAST(count_if(order_month <> first_month) AS BIGINT) AS repeat_customers,

@@ -116,6 +116,69 @@ def forecast_backtest(sales: DataFrame, n_ahead: int = 3, z: float = 1.28, windo
     )
 
 
+def _yearly_growth(sales: DataFrame, memory: float) -> DataFrame:
+    """Per month: its number ``at`` on the calendar, revenue, and growth over the year before as seen at its end.
+
+    Growth compares months with the same months a year earlier, each further month back counting ``memory``
+    times as much. The latest month may be cut short, so its forerunner counts up to the same day.
+    """
+    at = F.col("year") * 12 + F.col("month")
+    clock = F.col("invoicedate")
+    day = sales.agg(F.max("invoicedate") - F.expr("INTERVAL '1' YEAR")).scalar()
+    beyond = (clock > day) & (F.trunc(clock.cast("date"), "month") == F.trunc(day.cast("date"), "month"))
+    so_far = F.coalesce(F.sum(F.when(~beyond, F.col("revenue"))), F.lit(0))
+    months = sales.groupBy(at.alias("at")).agg(
+        F.sum("revenue").cast("double").alias("revenue"), so_far.cast("double").alias("so_far")
+    )
+    before = months.select((F.col("at") + 12).alias("at"), F.col("so_far").alias("before"))
+    pairs = months.join(before, "at").select(F.col("at").alias("then"), F.col("revenue").alias("now"), "before")
+    weight = F.pow(F.lit(float(memory)), F.col("at") - F.col("then"))
+    seen = months.join(pairs, F.col("then") <= F.col("at"), "left").groupBy("at", "revenue")
+    growth = F.try_divide(F.sum(weight * F.col("now")), F.sum(weight * F.col("before")))
+    return seen.agg(F.coalesce(growth, F.lit(1.0)).alias("growth"))
+
+
+def _seasonal(months: DataFrame, targets: DataFrame) -> DataFrame:
+    """Adds ``seasonal_forecast`` to rows of ``origin`` and ``target`` month: the target's revenue a year earlier times growth.
+
+    Where that month is missing or not over yet at the origin, the mean month of the origin's last year stands in.
+    """
+    origins = months.select(F.col("at").alias("origin"), "growth")
+    past = months.select(F.col("at").alias("then"), F.col("revenue").alias("sold"))
+    year = (F.col("then") <= F.col("origin")) & (F.col("then") > F.col("origin") - 12)
+    usual = origins.join(past, year).groupBy("origin", "growth").agg(F.avg("sold").alias("usual"))
+    known = (F.col("then") == F.col("target") - 12) & (F.col("then") <= F.col("origin"))
+    expected = F.coalesce(F.col("sold") * F.col("growth"), F.col("usual"))
+    return targets.join(usual, "origin").join(past, known, "left").withColumn("seasonal_forecast", expected).drop("then", "sold", "usual", "growth")
+
+
+def seasonal_backtest(sales: DataFrame, n_ahead: int = 3, first_origin: int = 12, memory: float = 0.9) -> DataFrame:
+    """Seasonal forecasts that past months would have given, beside the straight line's and what was sold.
+
+    One row per row of ``forecast_backtest`` whose origin has a year of months before it.
+    """
+    line = forecast_backtest(sales, n_ahead).where(F.col("origin_idx") >= first_origin)
+    numbered = smoothed_revenue(sales).select(F.col("idx").alias("origin_idx"), (F.col("year") * 12 + F.col("month")).alias("origin"))
+    targets = line.withColumn("target", F.col("year") * 12 + F.col("month")).join(numbered, "origin_idx")
+    return (
+        _seasonal(_yearly_growth(sales, memory), targets)
+        .select("origin_idx", "step", "year", "month", "actual", F.col("forecast").alias("line_forecast"), "seasonal_forecast")
+        .orderBy("origin_idx", "step")
+    )
+
+
+def seasonal_forecast(sales: DataFrame, n_ahead: int = 3, memory: float = 0.9) -> DataFrame:
+    """Revenue to expect in each of the ``n_ahead`` months after the latest one."""
+    months = _yearly_growth(sales, memory)
+    steps = months.agg(F.max("at").alias("origin")).where("origin IS NOT NULL").select("origin", F.explode(F.sequence(F.lit(1), F.lit(n_ahead))).alias("step"))
+    month = F.pmod(F.col("target") - 1, F.lit(12)) + 1
+    return (
+        _seasonal(months, steps.withColumn("target", F.col("origin") + F.col("step")))
+        .select("step", ((F.col("target") - month) / 12).cast("int").alias("year"), month.alias("month"), "seasonal_forecast")
+        .orderBy("step")
+    )
+
+
 SMOOTHED_REVENUE_SQL = """
 WITH m AS (SELECT year, month, sum(revenue) AS rev FROM retail_sales GROUP BY year, month)
 SELECT year, month, CAST(row_number() OVER w - 1 AS INTEGER) AS idx, CAST(rev AS DECIMAL(38,2)) AS revenue,

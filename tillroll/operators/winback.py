@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import whole_days
+from tillroll.functions.ranking import with_position
 from tillroll.operators.customers import snapshot_time
 from tillroll.schema import MONEY_SUM
 
@@ -47,6 +48,24 @@ def winback_mailing(sales: DataFrame, since: int = 90, until: int = 180, prefix_
     )
 
 
+ARMS = ("Discount voucher", "Free shipping")
+
+
+def winback_experiment(customers: DataFrame, seed: int = 42, arms: tuple[str, str] = ARMS) -> DataFrame:
+    """Assigns each customer to one of two offers at random, with equal numbers and like values in both.
+
+    Takes unique ``customer_id`` and ``lifetime_value``. Customers are paired by falling value, ties by id, and
+    a coin decides per pair who gets which offer. The coin depends on ``seed`` and the pair's number alone, so
+    reruns give the same arms however the table is stored.
+    """
+    order = [F.desc("lifetime_value"), F.asc("customer_id")]
+    placed = with_position(customers.select("customer_id", "lifetime_value"), order, "place")
+    second = F.col("place") % 2 == 0
+    pair = F.ceil(F.col("place") / 2).cast("string")
+    coin = F.substring(F.sha2(F.concat_ws(":", F.lit(str(seed)), pair), 256), 1, 1) < "8"
+    return placed.select("customer_id", "lifetime_value", F.when(coin != second, arms[0]).otherwise(arms[1]).alias("arm"))
+
+
 WINBACK_MAILING_SQL = """
 WITH snap AS (SELECT max(invoicedate) AS latest FROM retail_sales),
 c AS (SELECT customer_id, max(invoicedate) AS last, sum(revenue) AS value FROM retail_sales GROUP BY customer_id),

@@ -54,11 +54,11 @@ def build_sales_fact(spark: SparkSession, extracts: Mapping[str, str], out_root:
     """
     started = datetime.now()
     raw = ingest_extracts(spark, extracts, fmt=fmt, report=True).drop("extract")
-    fact = sales_fact(clean_lines(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = sales_fact(clean_lines(raw), worth="worth").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = assert_valid(validate_sales(fact, unrounded=True))
+        checks = assert_valid(validate_sales(fact, worth="worth"))
         out = JobOutput(checks=checks)
-        out.tables["sales_fact"] = write_table(fact, f"{out_root}/sales_fact", partition_by=["year"])
+        out.tables["sales_fact"] = write_table(fact.drop("worth"), f"{out_root}/sales_fact", partition_by=["year"])
     finally:
         fact.unpersist()
     out.tables["cleaning_audit"] = export_audit(cleaning_audit(raw), f"{out_root}/cleaning_audit", started)

@@ -27,17 +27,22 @@ from tillroll.operators import (
     cohorts,
     customer_value,
     customers,
+    expected_value,
     forecast,
     markets,
     planning,
+    product_names,
     products,
     profiling,
     recommendations,
+    sequences,
     trends,
     validation,
     winback,
 )
-from tillroll.plans import jobs
+from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.features import sales_fact
+from tillroll.plans import jobs, refresh
 from tillroll.schema import CUSTOMER_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from tillroll.sources import extracts as src
 from tillroll.sources.sinks import export_audit, export_tables, write_table
@@ -387,6 +392,47 @@ def winback_mailing(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def winback_experiment(spark, data_dir):
+    """Writes which offer each lapsed customer gets, to compare their purchases later, and reads it back."""
+    lapsed = winback.winback_mailing(sales(spark, data_dir))
+    path = write_table(winback.winback_experiment(lapsed), f"{out_root(spark, data_dir)}/winback_experiment")
+    return spark.read.parquet(path)
+
+
+def customer_value_forecast(spark, data_dir):
+    """Writes what to expect of every customer from now on; returns how such a forecast did on the last 90 days."""
+    lines = sales(spark, data_dir)
+    write_table(expected_value.customer_value_forecast(lines), f"{out_root(spark, data_dir)}/customer_value_forecast")
+    return expected_value.customer_value_backtest(lines)
+
+
+def seasonal_forecast(spark, data_dir):
+    """Writes the forecast of the next three months; returns how such forecasts did in the past."""
+    lines = sales(spark, data_dir)
+    write_table(forecast.seasonal_forecast(lines), f"{out_root(spark, data_dir)}/seasonal_forecast")
+    return forecast.seasonal_backtest(lines)
+
+
+def second_purchase_curve(spark, data_dir):
+    return cohorts.second_purchase_curve(sales(spark, data_dir))
+
+
+def purchase_sequences(spark, data_dir):
+    return sequences.purchase_sequences(sales(spark, data_dir))
+
+
+def misspelt_product_names(spark, data_dir):
+    return product_names.misspelt_product_names(sales_fact(clean_lines(raw(spark, data_dir))))
+
+
+def refresh_sales_fact(spark, data_dir):
+    """Builds the fact from the first extract, brings it up to date with the second and reports the months."""
+    root = f"{out_root(spark, data_dir)}/refreshed"
+    first, second = (src.ingest_extracts(spark, {name: path}).drop("extract") for name, path in src.extract_paths(data_dir).items())
+    refresh.start_sales_fact(first, root)
+    return refresh.refresh_sales_fact(second, root)
+
+
 def segment_migration(spark, data_dir):
     return customers.segment_migration(sales(spark, data_dir))
 
