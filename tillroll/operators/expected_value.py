@@ -1,8 +1,9 @@
 """Orders and revenue to expect from each customer.
 
-A customer's orders in a year are taken as Poisson with a rate of their own, and the
-rates of all customers as gamma distributed, so someone with few orders is expected
-to be partly like everyone else. The season comes from the same days a year earlier.
+A customer's repeat orders in a year are taken as Poisson with a rate of their own, and the
+rates of all customers as gamma distributed, so someone with a short history is expected
+to be partly like everyone else. The first order says nothing about the rate: everyone has
+one. The season comes from the same days a year earlier.
 """
 
 from __future__ import annotations
@@ -44,19 +45,23 @@ def expected_purchases(sales: DataFrame, at: datetime, days: int = 90) -> DataFr
     per = per.withColumn("exposure", F.least(F.greatest(known, F.lit(1.0)), F.lit(float(YEAR))))
 
     n, t = F.col("n"), F.col("exposure")
+    repeats = n - (F.col("first") > wall_clock(at - timedelta(days=YEAR))).cast("int")
+    per = per.withColumn("repeats", repeats)
+    x = F.col("repeats")
     sums = per.agg(
-        F.sum(n).alias("n"), F.sum(t).alias("t"), F.sum(n * n).alias("nn"), F.sum(n * t).alias("nt"), F.sum(t * t).alias("tt"),
-        F.sum("value").alias("value"), F.sum("in_season").alias("in_season"), F.max(t).alias("longest"),
+        F.sum(x).alias("x"), F.sum(t).alias("t"), F.sum(x * x).alias("xx"), F.sum(x * t).alias("xt"), F.sum(t * t).alias("tt"),
+        F.sum(n).alias("n"), F.sum("value").alias("value"), F.sum("in_season").alias("in_season"), F.max(t).alias("longest"),
     ).first()
-    if not sums["n"]:
+    if not sums["x"]:
         return per.select("customer_id", F.lit(0.0).alias("expected_orders"), F.lit(0.0).alias("expected_revenue"))
-    mean = sums["n"] / sums["t"]
+    mean = sums["x"] / sums["t"]
     # How much the rates differ: the spread of the counts beyond what chance gives equal customers.
-    spread = (sums["nn"] - 2 * mean * sums["nt"] + mean * mean * sums["tt"] - sums["n"]) / sums["tt"]
-    weight = min(mean / spread, 10.0 * YEAR) if spread > 0 else 10.0 * YEAR  # days of average behaviour added to each customer's own
-    usual = sums["n"] * days / YEAR
-    factor = min(max(sums["in_season"] / usual, 0.5), 2.0) if sums["longest"] >= YEAR else 1.0
-    expected = (n + mean * weight) / (t + weight) * days * factor
+    spread = (sums["xx"] - 2 * mean * sums["xt"] + mean * mean * sums["tt"] - sums["x"]) / sums["tt"]
+    most = 10.0 * YEAR
+    weight = min(mean / spread, most) if spread > 0 else most  # days of average behaviour added to each customer's own
+    season_share = sums["in_season"] / (sums["n"] * days / YEAR)
+    factor = min(max(season_share, 0.5), 2.0) if sums["longest"] >= YEAR else 1.0
+    expected = (x + mean * weight) / (t + weight) * days * factor
     order_value = F.greatest(F.col("value") + sums["value"] / sums["n"], F.lit(0.0)) / (n + 1)
     return per.select("customer_id", expected.alias("expected_orders"), (expected * order_value).alias("expected_revenue"))
 
