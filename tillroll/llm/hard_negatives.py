@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.blocks import best_columns, in_blocks
+
 ROWS_PER_BLOCK = 1 << 14
 ANCHORS_PER_BLOCK = 1 << 15
 _TILE = 1 << 21  # scores in memory at once
@@ -70,31 +72,6 @@ def _integers(vectors: pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
     return out
 
 
-def _best(scores: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``k`` best columns of each row in turn, equal scores from left to right; used scores are overwritten."""
-    every = np.arange(len(scores))
-    for _ in range(k if scores.shape[1] else 0):
-        column = scores.argmax(axis=1)
-        row = every[scores[every, column] > -inf]
-        if not len(row):
-            return
-        yield row, column[row]
-        scores[row, column[row]] = -inf
-
-
-def _in_blocks(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, find, schema: str) -> DataFrame:
-    """``find`` over every block of rows with every block of anchors, each sent once per block of the other."""
-    row_blocks, anchor_blocks = (n // size + 1 for n, size in ((n_rows, ROWS_PER_BLOCK), (n_anchors, ANCHORS_PER_BLOCK)))
-
-    def dealt(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        numbered = frame.withColumn(own, F.monotonically_increasing_id() % n_own)
-        return numbered.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))))
-
-    left = dealt(rows, "_row_block", row_blocks, "_anchor_block", anchor_blocks).groupBy("_row_block", "_anchor_block")
-    right = dealt(anchors, "_anchor_block", anchor_blocks, "_row_block", row_blocks).groupBy("_row_block", "_anchor_block")
-    return left.cogroup(right).applyInArrow(find, schema)
-
-
 def hard_negatives(
     vectors: DataFrame,
     is_anchor: Column,
@@ -157,13 +134,13 @@ def hard_negatives(
             for own, part, scores in tiles(*alike):
                 scores[same(part, own, "anchor_id", "vec_id")] = -inf
                 kept = scores.copy()
-                for a, r in _best(scores, positives):
+                for a, r in best_columns(scores, positives):
                     columns = [part["anchor_id"].take(a), own["vec_id"].take(r), pa.array(kept[a, r].astype(np.int64))]
                     found.append(pa.table(columns, schema=positive_fields))
         return pa.concat_tables(found)
 
-    blocks = (known["rows"], known["anchors"])
-    near = _in_blocks(rows, anchors, *blocks, find_positives, "anchor_id long, positive_id long, positive_score long")
+    counts, sizes = (known["rows"], known["anchors"]), (ROWS_PER_BLOCK, ANCHORS_PER_BLOCK)
+    near = in_blocks(rows, anchors, counts, sizes, find_positives, "anchor_id long, positive_id long, positive_score long")
     place = F.row_number().over(Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id"))
     near = near.withColumn("place", place).where(F.col("place") <= positives)
     wanted = near.groupBy("anchor_id").agg(
@@ -189,7 +166,7 @@ def hard_negatives(
                 id_there, score_there = (pc.list_element(with_place[name], place) for name in ("ids", "scores"))
                 goal, offered = score_there.to_numpy()[:, None], 100 * scores[have]
                 within = (offered >= least_percent * goal) & (offered <= most_percent * goal)
-                for a, r in _best(np.where(within, scores[have], -inf), negatives):
+                for a, r in best_columns(np.where(within, scores[have], -inf), negatives):
                     columns = [
                         with_place["anchor_id"].take(a),
                         pa.array(np.full(len(a), place, np.int32)),
@@ -202,7 +179,7 @@ def hard_negatives(
         return pa.concat_tables(found)
 
     schema = "anchor_id long, place int, positive_id long, positive_score long, negative_id long, negative_score long"
-    hard = _in_blocks(rows, wanted, *blocks, find_negatives, schema)
+    hard = in_blocks(rows, wanted, counts, sizes, find_negatives, schema)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "place").orderBy(F.desc("negative_score"), "negative_id"))
     return (
         hard.withColumn("rank", rank)
