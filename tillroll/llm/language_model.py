@@ -40,13 +40,14 @@ _LIMITS = 2.0 ** np.arange(0, 40, 2)  # of the context counts that share weights
 _STEPS = 8  # to a doubling: estimates that near count as equal when weights are learned
 _LEVELS = 512
 _ROUNDS = 30
+_TOKENS_PER_RANGE = 1 << 22  # so that the hashes one task adds up stay as many, however large the corpus
 _PORTION = 1 << 24  # bytes of text; the larger, the fewer words and pairs are sent more than once
 
 
 def packed(numbers: np.ndarray) -> bytes:
     """Whole numbers from 0, compressed with bytes of the same rank side by side."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return struct.pack("<Q", len(numbers)) + pa.compress(planes, "zstd", asbytes=True)
+    return struct.pack("<Q", len(numbers)) + pa.Codec("zstd", compression_level=9).compress(planes, asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -86,6 +87,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, done = batch.filter(pc.equal(batch["half"], half)), 0
             for texts in portions(rows["text"], _PORTION):
                 distinct, codes, sizes = coded_words(texts)
+                # Frequent words get small numbers, which take less room.
+                order = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+                distinct, codes = distinct.take(pa.array(order)), np.argsort(order)[codes]
                 tokens = np.full(len(codes) + len(sizes), len(distinct))
                 is_word = np.ones(len(tokens), bool)
                 is_word[np.cumsum(sizes + 1) - 1] = False
@@ -96,6 +100,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     {
                         "part": pa.array([part], pa.int64()),
                         "half": pa.array([half], pa.int32()),
+                        "n_tokens": pa.array([len(tokens)], pa.int64()),
                         "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                         "sizes": [packed(sizes + 1)],
                         "tokens": [packed(tokens)],
@@ -249,9 +254,10 @@ def learn_language_model(docs: DataFrame, learn_from: Column | None = None) -> L
         half = F.when(learn_from, half).otherwise(_ONLY_SCORED)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), half.alias("half"))
     read = rows.mapInArrow(
-        _read, "part long, half int, doc_ids array<long>, sizes binary, tokens binary, words binary"
+        _read, "part long, half int, n_tokens long, doc_ids array<long>, sizes binary, tokens binary, words binary"
     ).checkpoint()
-    texts = _count(read, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    ranges = (read.agg(F.sum("n_tokens")).first()[0] or 0) // _TOKENS_PER_RANGE + 1
+    texts = _count(read, ranges).checkpoint()
     cells = texts.select(F.explode(F.arrays_zip("cells", "times")).alias("seen"))
     cells = cells.groupBy(F.col("seen.cells").alias("cell")).agg(F.sum("seen.times").alias("n")).toArrow()
     cell, times = cells["cell"].to_numpy(), cells["n"].to_numpy()
