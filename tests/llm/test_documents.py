@@ -171,3 +171,13 @@ def test_benchmark_items_are_found_with_edits(spark, docs):
         assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 7, 0), (1, 7, 0), (2, 7, 3)]
         kept = decontamination.drop_contaminated(texts, benchmark, block_chars=block)
         assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    # Made-up test items and texts.
+    benchmark = spark.createDataFrame([(1, "Who wrote  Hamlet?"), (2, "art"), (3, " ")], "item_id long, text string")
+    texts = ["Quiz: who WROTE Hamlet? Nobody", "who wrote hamlets", "start of a party", "Modern art", "xwho wrote hamlet?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.find_items(docs, benchmark).collect()} == {(0, 1, 0, 23), (3, 2, 0, 10)}
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 5
+    assert decontamination.drop_contaminated(docs, benchmark, shortest=1).count() == 3

@@ -19,6 +19,7 @@ from tillroll.llm.words import text_or_empty
 from tillroll.session import checkpoint_root
 
 BLOCK_CHARS = 2_000_000
+WHOLE_WORDS = 20  # items of fewer characters only count where no letter or digit touches them
 
 
 def plain(text: str) -> str:
@@ -63,7 +64,7 @@ class Items:
     """Test items ready to be found in texts."""
 
     def __init__(self, items: list[tuple[int, str]], tolerance: float):
-        self.items = [(key, text, int(len(text) * tolerance)) for key, text in items]
+        self.items = [(key, text, int(len(text) * tolerance) if len(text) >= WHOLE_WORDS else 0) for key, text in items]
         at: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, edits) in enumerate(self.items):
             for start, piece in pieces(text, edits):
@@ -81,6 +82,11 @@ class Items:
                 starts[number].append(last + 1 - length - offset)
         for number, where in starts.items():
             key, item, edits = self.items[number]
+            if len(item) < WHOLE_WORDS:
+                ends = (start + len(item) for start in where if not text[start - 1 : start].isalnum())
+                if end := next((end for end in ends if not text[end : end + 1].isalnum()), 0):
+                    yield key, 0, end
+                continue
             best = (edits + 1, 0)
             done = 0
             for start in sorted(where):
@@ -125,7 +131,7 @@ def _passages(spark: SparkSession, block: list[tuple[int, str]], tolerance: floa
 
 
 def _searches(
-    spark: SparkSession, benchmark: DataFrame, tolerance: float = 0.05, shortest: int = 20, block_chars: int = BLOCK_CHARS
+    spark: SparkSession, benchmark: DataFrame, tolerance: float = 0.05, shortest: int = 1, block_chars: int = BLOCK_CHARS
 ) -> Iterator[Column]:
     """One search of the text column for each block of the benchmark."""
     cleaned = F.trim(F.regexp_replace("text", r"\s+", " "))
@@ -142,7 +148,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     Returns one row per document row and item: doc_id, item_id, edits (of the best
     passage, at most ``tolerance`` times the item's length) and passage_end (how
     many characters of the plain text end with it). Null and empty texts contain
-    nothing. Items under ``shortest`` characters occur by chance and are left out.
+    nothing. Items under 20 characters have to occur unchanged and as whole words; those
+    under ``shortest`` characters are left out.
     The benchmark is taken in blocks of ``block_chars`` characters; each block is
     sent to all tasks and searched in all documents.
     """
@@ -153,10 +160,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that contain no test item, with all their columns; settings as in ``find_items``."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 20, **settings) -> DataFrame:
+    """The documents that contain no test item, with all their columns; settings as in ``find_items``.
+
+    Items under ``shortest`` characters occur by chance, so they cost no document.
+    """
     checkpoint_root(docs.sparkSession)
-    for number, passages in enumerate(_searches(docs.sparkSession, benchmark, **settings)):
+    for number, passages in enumerate(_searches(docs.sparkSession, benchmark, shortest=shortest, **settings)):
         # A further block is searched in a pass of its own, so that tasks hold one at a time.
         docs = (docs.checkpoint() if number else docs).where(F.size(passages) == 0)
     return docs

@@ -30,12 +30,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
     return mixed.select(
         "doc_id",
-        "source",
         F.col("mix.size").alias("size"),
         F.col("mix.source_size").alias("source_size"),
         F.col("mix.target").alias("target"),
-        F.col("mix.copies").alias("copies"),
         F.col("mix.taken").alias("taken"),
+        "source",
+        F.col("mix.copies").alias("copies"),
     )
 
 
