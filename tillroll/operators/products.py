@@ -17,6 +17,7 @@ from tillroll.functions.calendar import seconds_between
 from tillroll.functions.money import rounded_ratio
 from tillroll.functions.money import sql_rounded_ratio as R
 from tillroll.schema import MONEY_SUM
+from tillroll.session import checkpoint_root
 
 PRODUCT = ["stockcode", "description"]
 
@@ -61,9 +62,11 @@ def top_products_by_volume(sales: DataFrame, n: int = 10) -> DataFrame:
     rank among all products (1 + products with strictly more revenue).
 
     The revenue rank compares every product with the ``n`` kept ones only, a
-    broadcast of ``n`` rows, so it stays linear in the product count.
+    broadcast of ``n`` rows, so it stays linear in the product count. Products are
+    totalled once and kept in a checkpoint, which both steps read.
     """
-    products = product_totals(sales)
+    checkpoint_root(sales.sparkSession)
+    products = product_totals(sales).checkpoint()
     top = products.orderBy(F.col("units").desc(), *_by_product()).limit(n).withColumn(
         "_k", F.monotonically_increasing_id()
     )
