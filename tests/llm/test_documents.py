@@ -167,8 +167,11 @@ def test_benchmark_items_are_found_with_edits(spark, docs):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "the"), (10, item + " and more")], "item_id long, text string")
     for block in (10, 2_000_000):
+        long_items = [(1, 7, 0), (1, 7, 0), (2, 7, 3)]
+        found = decontamination.find_items(texts, benchmark, shortest=20, block_chars=block).collect()
+        assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == long_items
         found = decontamination.find_items(texts, benchmark, block_chars=block).collect()
-        assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 7, 0), (1, 7, 0), (2, 7, 3)]
+        assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == sorted(long_items + [(doc, 9, 0) for doc in (1, 1, 2, 3, 6)])
         kept = decontamination.drop_contaminated(texts, benchmark, block_chars=block)
         assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
 
