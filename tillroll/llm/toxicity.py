@@ -1,35 +1,43 @@
 """Toxicity by comparing two Kneser-Ney models, one of toxic and one of ordinary texts.
 
 The models spell words: each gives a byte's probability after the bytes before it
-in the word. Each has its own counts at the highest order and backs off to one set
-of continuation counts shared by both, so a spelling that neither class has seen
-often says little, and inflected forms profit from what they share.
-
-Where both back off, the shared part cancels out of the ratio. A model is so two
-tables: the log-ratio of every spelling seen, and that of backing off from every
-context seen. A word's evidence is its log-ratio per byte, and a text is as toxic
-as its most toxic word: most words of a toxic text are ordinary.
+in the word. Each has its own counts and backs off to one model of both classes
+together, so a spelling that is rare in both says little, and inflected forms
+profit from what they share.
+
+Where a class has no counts of its own, the shared part cancels out of the ratio.
+A model is so two tables: the log-ratio of every spelling seen, and that of backing
+off from every context seen. A word's evidence is its log-ratio per byte. Most words
+of a toxic text are ordinary, and an average would drown the others; so a text's
+evidence adds up what its distinct words have above a margin, over the root of their
+number, by which chance alone would make it grow.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import logistic
 from tillroll.llm.words import utf8, words
 from tillroll.session import checkpoint_root
 
 ORDER = 6  # bytes of context
 DISCOUNT = 0.75
+STRENGTH = 20  # occurrences of a context that count as much as the shared model
+MARGIN = 0.1  # log-ratio per byte that ordinary words reach by chance
+ADDED_LENGTH = 9  # bytes without evidence added to every word, as chance weighs more in short ones
 START, END = b"\xff", b"\xfe"  # bytes that UTF-8 never has
+FOLDS = 4
 _KNOWN_WORDS = 300_000
 _TEXTS_AT_ONCE = 200  # their words are in memory together
 
@@ -94,25 +102,26 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
 
 @dataclass
 class Evidence:
-    """Log-ratios of toxic over ordinary, and how a text's evidence becomes a probability."""
+    """Log-ratios of toxic over ordinary, and the share of toxic texts at some levels of evidence."""
 
     seen: np.ndarray
     ratios: np.ndarray
     contexts: np.ndarray
     backoffs: np.ndarray
-    slope: float = 1.0
-    middle: float = 0.0
+    levels: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    shares: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
     @classmethod
     def learn(cls, seen: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Evidence:
         """``seen`` has sorted spellings; the others how often each occurs in texts of a class."""
-        shared = _shared(seen)
-        chances, weights, contexts = [], [], seen[:0]
+        contexts, where, total, kinds = _by_context(seen, ordinary + toxic)
+        shared = (ordinary + toxic - DISCOUNT + DISCOUNT * kinds[where] * _shared(seen)) / total[where]
+        chances, weights = [], []
         for counts in (ordinary, toxic):
-            contexts, where, total, kinds = _by_context(seen, counts)
-            weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            _, _, total, kinds = _by_context(seen, counts)
+            weight = (DISCOUNT * kinds + STRENGTH) / (total + STRENGTH)
             weights.append(weight)
-            chances.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[where] + weight[where] * shared)
+            chances.append(np.maximum(counts - DISCOUNT, 0) / (total + STRENGTH)[where] + weight[where] * shared)
         return cls(seen, np.log(chances[1] / chances[0]), contexts, np.log(weights[1] / weights[0]))
 
     def of_words(self, found: Collection[bytes]) -> np.ndarray:
@@ -123,55 +132,78 @@ class Evidence:
         ratio = _look_up(self.seen, self.ratios, packed)
         new = np.isnan(ratio)
         ratio[new] = np.nan_to_num(_look_up(self.contexts, self.backoffs, packed[new] >> np.uint64(8)))
-        return np.add.reduceat(ratio, np.cumsum(sizes) - sizes) / sizes
+        return np.add.reduceat(ratio, np.cumsum(sizes) - sizes) / (sizes + ADDED_LENGTH)
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fits the logistic curve from evidence to probability, with targets drawn in from 0 and 1."""
-        middle, slope = logistic.fit(evidence[:, None], logistic.drawn_in(toxic))
-        self.middle, self.slope = float(middle), max(float(slope), 0.0)
+    def calibrate(self, judged: DataFrame) -> None:
+        """Fits the rising curve from evidence to the share of toxic texts; ``judged`` has evidence and toxic."""
+        if not judged.isEmpty():
+            curve = IsotonicRegression(featuresCol="evidence", labelCol="toxic").fit(judged)
+            self.levels, self.shares = curve.boundaries.toArray(), curve.predictions.toArray()
 
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        """A hundredth follows the evidence itself, so that more of it always scores higher."""
+        return 0.99 * np.interp(evidence, self.levels, self.shares) + 0.01 * evidence / (1 + evidence)
 
-def _learn(rows: DataFrame) -> Evidence:
-    """Models of a bounded set of texts; a word counts once a text."""
+
+@dataclass
+class Spellings:
+    """How often each spelling occurs in each part of the labelled texts."""
+
+    seen: np.ndarray
+    times: np.ndarray  # by fold, class and spelling
+
+    def learn(self, without: int | None = None) -> Evidence:
+        """Models of all texts, or of those outside one fold."""
+        ordinary, toxic = self.times.sum(axis=0) - (0 if without is None else self.times[without])
+        left = ordinary + toxic > 0
+        return Evidence.learn(self.seen[left], ordinary[left], toxic[left])
+
+
+def _count(rows: DataFrame) -> Spellings:
+    """Counts a bounded set of texts; a word counts once a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = {0: Counter(), 1: Counter()}
+        texts = defaultdict(Counter)
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-                texts[label].update(set(words(text.as_py())))
-        for label, found in texts.items():
+            for text, part in zip(batch["text"], batch["part"].to_pylist()):
+                texts[part].update(set(words(text.as_py())))
+        for part, found in texts.items():
             if found:
                 packed, sizes = spellings(found)
                 seen, where = np.unique(packed, return_inverse=True)
                 times = np.bincount(where, np.repeat(np.fromiter(found.values(), np.int64, len(found)), sizes)).astype(np.int64)
-                none = np.zeros_like(times)
-                columns = [seen.view(np.int64), none if label else times, times if label else none]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seen", "ordinary", "toxic"])
+                columns = [seen.view(np.int64), np.full(len(seen), part), times]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seen", "part", "times"])
 
-    counted = rows.mapInArrow(count, "seen long, ordinary long, toxic long").groupBy("seen")
-    table = counted.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow().to_pandas().sort_values("seen")
-    return Evidence.learn(table["seen"].to_numpy().view(np.uint64), table["ordinary"].to_numpy(), table["toxic"].to_numpy())
+    parts = rows.select("text", (F.col("fold") * 2 + F.col("toxic")).cast("long").alias("part"))
+    counted = parts.mapInArrow(count, "seen long, part long, times long").groupBy("seen", F.col("part").cast("byte").alias("part"))
+    table = counted.agg(F.sum("times").cast("int").alias("times")).toArrow()
+    seen, where = np.unique(table["seen"].to_numpy().view(np.uint64), return_inverse=True)
+    times = np.zeros((2 * FOLDS, len(seen)))
+    times[table["part"].to_numpy(), where] = table["times"].to_numpy()
+    return Spellings(seen, times.reshape(FOLDS, 2, -1))
 
 
-def strongest_word(spark: SparkSession, model: Evidence) -> Callable[[Column], Column]:
-    """A function of UTF-8 texts: the evidence of a text's most toxic word, 0 without words."""
+def text_evidence(spark: SparkSession, model: Evidence, as_probability: bool = False) -> Callable[[Column], Column]:
+    """A function of UTF-8 texts: each one's evidence, 0 without words, or how likely that makes it toxic."""
     sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def strongest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[bytes, float] = {}
         for batch in batches:
             found = []
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 texts = [set(words(text)) for text in batch.iloc[start : start + _TEXTS_AT_ONCE]]
                 new = set().union(*texts) - known.keys()
-                known.update(zip(new, sent.value.of_words(new).tolist()))
-                found += [max(map(known.__getitem__, text), default=0.0) for text in texts]
+                known.update(zip(new, np.maximum(sent.value.of_words(new) - MARGIN, 0).tolist()))
+                found += [math.fsum(map(known.__getitem__, text)) / math.sqrt(len(text) or 1) for text in texts]
                 if len(known) > _KNOWN_WORDS:
                     known = {}
-            yield pd.Series(found, dtype="float64")
+            result = np.array(found, float)
+            yield pd.Series(sent.value.probability(result) if as_probability else result)
 
-    return strongest
+    return evidence
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, per_class: int = 3_000) -> Evidence:
@@ -180,8 +212,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; rows with null
     are left out). ``learn_from`` is a condition on doc_id. At most ``per_class``
     texts of each label are used, picked by a hash of the id, repeated texts once;
-    this bounds the model whatever the number of labels. A quarter of them only
-    calibrates: a text's own words would look too familiar.
+    this bounds the model whatever the number of labels. To calibrate, each fold of
+    the texts is judged by models of the others: a text's own words would look too
+    familiar.
     """
     checkpoint_root(docs.sparkSession)
     labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -196,20 +229,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         docs.select("doc_id", utf8("text").alias("text"))
         .join(F.broadcast(picked), "doc_id")
         .dropDuplicates(["text"])
-        .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(4)) == 0).alias("calibrates"))
+        .select("text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(FOLDS)).alias("fold"))
         .checkpoint()
     )
-    strongest = strongest_word(docs.sparkSession, _learn(rows.where("NOT calibrates")))
-    tried = rows.where("calibrates").select("toxic", strongest(F.col("text")).alias("evidence")).toArrow().to_pandas()
-    model = _learn(rows)
-    model.calibrate(tried["evidence"].to_numpy(), tried["toxic"].to_numpy())
+    counted = _count(rows)
+    judged = []
+    for fold in range(FOLDS):
+        evidence = text_evidence(docs.sparkSession, counted.learn(without=fold))
+        judged.append(rows.where(F.col("fold") == fold).select(F.col("toxic").cast("double").alias("toxic"), evidence(F.col("text")).alias("evidence")))
+    model = counted.learn()
+    model.calibrate(reduce(DataFrame.unionByName, judged).checkpoint())
     return model
 
 
 def toxicity(spark: SparkSession, model: Evidence, text: str = "text") -> Column:
     """How likely each whole text is toxic, from 0 to 1. Nothing but the text counts; null counts as empty."""
-    line = F.lit(model.slope) * strongest_word(spark, model)(utf8(text)) + F.lit(model.middle)
-    return 1 / (1 + F.exp(-line))
+    return text_evidence(spark, model, as_probability=True)(utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: Evidence, threshold: float = 0.7) -> DataFrame:
