@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import chat, html_text, language_model, logistic, quality, token_files, toxicity
+from tillroll.llm import chat, html_text, language_model, quality, token_files, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -47,7 +47,7 @@ def test_toxicity_on_held_out_texts(spark, texts):
 
 def test_quality_on_held_out_texts(texts):
     model = quality.learn_quality(texts.drop("quality"), texts.select("doc_id", "quality"), F.col("doc_id") % 3 != 0)
-    scored = texts.withColumn("score", quality.quality(model)).collect()
+    scored = quality.score_quality(texts, model).collect()
     held = [r for r in scored if r.doc_id >= 0 and r.doc_id % 3 == 0]
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in held) >= 0.97 * len(held)
     assert all(0 <= r.score <= 1 for r in scored)
@@ -60,16 +60,34 @@ def test_quality_tells_all_sources_and_languages_apart(spark):
         rows.append((-1, "some words", "never seen", "same", 10, None))
         docs = spark.createDataFrame(rows, f"doc_id long, text string, {column} string, {other} string, n_chars long, quality int")
         model = quality.learn_quality(docs.drop("quality"), docs.select("doc_id", "quality"), F.col("doc_id") % 7 != 0)
-        scored = docs.withColumn("score", quality.quality(model)).collect()
+        scored = quality.score_quality(docs, model).collect()
         assert all((r.score >= 0.5) == (r.quality == 1) for r in scored if r.doc_id >= 0)
         assert all(0.1 < r.score < 0.9 for r in scored if r.doc_id < 0)
 
 
-def test_groups_have_weights_as_indicators_do():
-    pick = np.random.default_rng(3)
-    x, group, target = pick.normal(size=(300, 2)), pick.integers(0, 7, 300), pick.integers(0, 2, 300)
-    plain = logistic.fit(np.c_[x, group[:, None] == np.arange(7)], target, penalty=1.0)
-    assert np.allclose(logistic.fit(np.c_[x, group], target, penalty=1.0, groups=7), plain, atol=1e-5)
+def test_learned_scores_without_documents_or_labels(spark, texts):
+    none = texts.limit(0)
+    for docs, labels in ((none, none), (texts, none), (none, texts), (texts, texts.where("toxic = 0 AND quality = 1"))):
+        judge = quality.learn_quality(docs, labels)
+        scores = [r.score for r in quality.score_quality(texts, judge).collect()]
+        assert len(scores) == texts.count() and len(set(scores)) == 1 and 0 <= scores[0] <= 1
+        toxic = toxicity.learn_toxicity(docs.drop("toxic"), labels.select("doc_id", "toxic"))
+        assert toxicity.drop_toxic(texts, toxic).count() == texts.count()
+
+
+def test_toxicity_adds_up_slightly_suspicious_words(spark):
+    """Made-up texts: single forms of the stem also occur in ordinary ones, several together only in toxic ones."""
+    pick = random.Random(2)
+    plain = ["".join(pick.choice("aeiou") + pick.choice("bdklmnrst") for _ in range(pick.randint(2, 4))) for _ in range(400)]
+    rows = []
+    for i in range(1500):
+        forms = 5 if i % 5 == 0 else int(i % 25 == 1)
+        stems = ["zwork" + pick.choice(plain) for _ in range(forms)]
+        rows.append((i, " ".join(pick.sample(plain, 60) + stems), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.col("doc_id") % 3 != 0)
+    held = docs.where("doc_id % 3 = 0").withColumn("score", toxicity.toxicity(spark, model)).collect()
+    assert sum((r.score >= 0.7) == (r.toxic == 1) for r in held) >= 0.97 * len(held)
 
 
 def test_language_model_scores(texts):

@@ -2,8 +2,11 @@
 
 One sees a document's text, the other its metadata (language, source, stated
 length). Both start from the labelled documents. In every round each one marks
-unlabelled documents that it is sure about, and the other learns from them. On
+the unlabelled documents that it is sure about, and the other learns from them. On
 labelled documents set apart, the two opinions are then calibrated and combined.
+
+All documents take part. Their features are computed once and kept; every fit is a
+distributed one over them, so nothing but the weights reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,16 +18,20 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tillroll.llm import logistic
 from tillroll.llm.words import utf8, words
 from tillroll.session import checkpoint_root
 
 _MARKS = np.frombuffer(string.punctuation.encode(), np.uint8)
 _SURE = 0.95
+_METADATA_WEIGHTS = 1 << 16  # languages and sources share them by a hash, however many there are
+_VIEWS = ("text_view", "metadata_view")
 
 
 def text_features(text: bytes) -> list[float]:
@@ -47,114 +54,117 @@ def text_features(text: bytes) -> list[float]:
     ]
 
 
-@dataclass
-class Metadata:
-    """Turns metadata into features: an indicator for each known language and source, and one for all others."""
+@F.pandas_udf(ArrayType(DoubleType()))
+def _text_view(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        yield pd.Series([text_features(text) for text in batch], dtype=object)
 
-    langs: dict[str | None, int]
-    sources: dict[str | None, int]
 
-    @property
-    def groups(self) -> int:
-        return len(self.sources) + 1
+def _features(docs: DataFrame, *others: Column) -> DataFrame:
+    """Both views of every document, and the other columns asked for."""
+    known = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("none")).alias(name) for name in ("lang", "source")]
+    chars = F.col("n_chars").cast("double")
+    length = F.when(chars > 0, F.log1p(chars) / 10).otherwise(0.0)
+    return docs.select(
+        *others,
+        _text_view(utf8("text")).alias("text_array"),
+        *known,
+        F.when(chars.isNull() | F.isnan(chars), 0.0).otherwise(length).alias("length"),
+        (chars.isNull() | F.isnan(chars)).cast("double").alias("no_length"),
+    )
 
-    def features(self, rows: pd.DataFrame) -> np.ndarray:
-        """Takes lang, source and n_chars; the last column is the source's number."""
-        lang, source = (
-            np.fromiter((known.get(value, len(known)) for value in rows[name]), int, len(rows))
-            for name, known in (("lang", self.langs), ("source", self.sources))
-        )
-        chars = rows["n_chars"].to_numpy(float, na_value=np.nan)
-        length = np.log1p(np.maximum(np.nan_to_num(chars), 0)) / 10
-        return np.c_[lang[:, None] == np.arange(len(self.langs) + 1), np.isnan(chars), length, source]
 
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(
+        inputCols=["lang", "source", "length", "no_length"], outputCol="metadata_view", numFeatures=_METADATA_WEIGHTS
+    )
+    return hasher.transform(rows.withColumn("text_view", array_to_vector("text_array")))
 
-def known_metadata(rows: pd.DataFrame) -> Metadata:
-    return Metadata(*({value: i for i, value in enumerate(rows[name].unique())} for name in ("lang", "source")))
 
+@dataclass
+class Quality:
+    """``views`` holds the text and the metadata classifier; without labels of both kinds there are none."""
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _text_view(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield pd.Series([text_features(text) for text in batch], dtype=object)
+    views: list[LogisticRegressionModel]
+    constant: float
+    shares: tuple[float, float] = (0.0, 0.0)
 
 
-def _about() -> list[Column]:
-    return [F.col(name).cast(kind).alias(name) for name, kind in (("lang", "string"), ("source", "string"), ("n_chars", "double"))]
+def _fit(rows: DataFrame, view: str, penalty: float) -> LogisticRegressionModel:
+    """Takes the view, label and weight; the penalty is as large as that of so many rows."""
+    total = rows.agg(F.sum("weight")).first()[0]
+    learner = LogisticRegression(
+        featuresCol=view, labelCol="label", weightCol="weight", regParam=penalty / total / 2, standardization=False, maxIter=25, tol=1e-4
+    )
+    return learner.fit(rows)
 
 
-@dataclass
-class Quality:
-    views: list[np.ndarray]  # weights of the text and the metadata classifier
-    together: np.ndarray  # weights of their calibrated opinions
-    metadata: Metadata
+def _opinion(model: LogisticRegressionModel, rows: DataFrame, into: str) -> DataFrame:
+    """Adds the classifier's log-odds that a document is good."""
+    model = model.copy().setRawPredictionCol("raw").setProbabilityCol("").setPredictionCol("")
+    return model.transform(rows).withColumn(into, vector_to_array("raw")[1]).drop("raw")
 
 
-def co_train(
-    views: list[np.ndarray], label: np.ndarray, unlabelled: list[np.ndarray], rounds: int, groups: tuple[int, int] = (0, 0)
-) -> list[np.ndarray]:
-    """Weights of both views' classifiers; ``groups`` is as in ``logistic``. In a round, at most a tenth of the unlabelled rows get a label from a view."""
-    taught = [np.full(len(unlabelled[0]), np.nan) for _ in views]
-    weights = []
-    for _ in range(rounds + 1):
-        weights = []
-        for view, pool, extra, n in zip(views, unlabelled, taught, groups):
-            told = ~np.isnan(extra)
-            weights.append(logistic.fit(np.r_[view, pool[told]], np.r_[label, extra[told]], penalty=1.0, groups=n))
-        for own, other in ((0, 1), (1, 0)):
-            p = logistic.sigmoid(logistic.line(unlabelled[own], weights[own], groups[own]))
-            sure = np.flatnonzero((np.maximum(p, 1 - p) >= _SURE) & np.isnan(taught[other]))
-            sure = sure[np.argsort(-np.maximum(p, 1 - p)[sure], kind="stable")][: len(p) // 10 + 1]
-            taught[other][sure] = p[sure] >= 0.5
-    return weights
-
-
-def learn_quality(
-    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, most_rows: int = 10_000, rounds: int = 4
-) -> Quality:
-    """Learns from labelled and unlabelled documents.
+def _taught(rows: DataFrame, teacher: LogisticRegressionModel | None) -> DataFrame:
+    """The labelled rows, and the unlabelled ones that the other view's classifier is sure about.
+
+    What it says weighs as much as all labels together at most, however many documents have none.
+    """
+    labelled = rows.where("label IS NOT NULL").withColumn("weight", F.lit(1.0))
+    if teacher is None:
+        return labelled
+    log_odds = float(np.log(_SURE / (1 - _SURE)))
+    told = _opinion(teacher, rows.where("label IS NULL"), "opinion").where(F.abs("opinion") >= log_odds)
+    weight = min(1.0, labelled.count() / max(told.count(), 1))
+    told = told.withColumn("label", (F.col("opinion") > 0).cast("double")).withColumn("weight", F.lit(weight))
+    return labelled.unionByName(told.drop("opinion"))
+
+
+def _both_kinds(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().where("label IS NOT NULL").count() == 2
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, rounds: int = 2) -> Quality:
+    """Learns from all labelled and unlabelled documents.
 
     ``docs`` has doc_id, text, lang, source and n_chars, ``labels`` doc_id and quality
-    (0 or 1; rows with null are left out). ``learn_from`` is a condition on doc_id for
-    both. At most ``most_rows`` labelled and as many unlabelled documents are used,
-    picked by a hash of the id; that bounds what is gathered to learn from.
+    (0 or 1; rows with null are left out, and an id with both counts as good).
+    ``learn_from`` is a condition on doc_id for both. Nulls are allowed everywhere;
+    further columns don't matter. Where labels of one kind or all are missing, every
+    document gets the same score.
     """
     checkpoint_root(docs.sparkSession)
-    labelled = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").join(labelled, "doc_id", "left")
-    ids = ids if learn_from is None else ids.where(learn_from)
-    key = F.xxhash64("doc_id", F.lit(5))
-    picked = ids.where("quality IS NOT NULL").orderBy(key, "doc_id").limit(most_rows)
-    picked = picked.unionByName(ids.where("quality IS NULL").orderBy(key, "doc_id").limit(most_rows)).dropDuplicates(["doc_id"])
-    text_view = _text_view(utf8("text")).alias("text_view")
-    rows = docs.join(F.broadcast(picked), "doc_id").select("quality", key.alias("key"), text_view, *_about()).toArrow().to_pandas()
-    label = rows["quality"].to_numpy(float)
-    apart = rows["key"].to_numpy() % 4 == 0
-    learns, calibrates, free = ~np.isnan(label) & ~apart, ~np.isnan(label) & apart, np.isnan(label)
-    metadata = known_metadata(rows[~calibrates])
-    views = [np.array(rows["text_view"].tolist(), float).reshape(len(rows), -1), metadata.features(rows)]
-    groups = (0, metadata.groups)
-    weights = co_train([v[learns] for v in views], label[learns], [v[free] for v in views], rounds, groups)
-    opinions = np.stack([logistic.line(v[calibrates], w, n) for v, w, n in zip(views, weights, groups)], axis=1)
-    return Quality(weights, logistic.fit(opinions, logistic.drawn_in(label[calibrates]), penalty=0.1), metadata)
-
-
-def quality(model: Quality) -> Column:
-    """How likely each document is good, from 0 to 1, by its columns text, lang, source and n_chars.
-
-    Nulls are allowed in all of them; a null text counts as empty.
-    """
+    docs = docs if learn_from is None else docs.where(learn_from)
+    labelled = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    kept = _features(docs, F.col("doc_id")).join(labelled, "doc_id", "left")
+    apart = F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4)) == 0)
+    rows = kept.withColumn("apart", F.coalesce(apart, F.lit(False))).drop("doc_id").checkpoint()
+    learns, calibrates = (_with_vectors(rows.where(F.col("apart") == chosen)) for chosen in (False, True))
+    if not _both_kinds(learns):
+        good, n = rows.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("label")).first()
+        return Quality([], float(np.log((good + 1) / (n - good + 1))))
+    views: list[LogisticRegressionModel] = []
+    for _ in range(rounds + 1):
+        teachers = views[::-1] or [None, None]
+        views = [_fit(_taught(learns, teacher), view, penalty=1.0) for view, teacher in zip(_VIEWS, teachers)]
+    if not _both_kinds(calibrates):
+        return Quality(views, 0.0, (0.5, 0.5))
+    judged = _opinion(views[1], _opinion(views[0], calibrates, "by_text"), "by_metadata")
+    opinions = judged.select("label", F.lit(1.0).alias("weight"), array_to_vector(F.array("by_text", "by_metadata")).alias("opinions"))
+    together = _fit(opinions, "opinions", penalty=0.1)
+    return Quality(views, float(together.intercept), tuple(map(float, together.coefficients)))
 
-    text_weights, metadata_weights = model.views
-    metadata = model.metadata
 
-    @F.pandas_udf(DoubleType())
-    def by_metadata(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(logistic.line(metadata.features(batch), metadata_weights, metadata.groups))
+def score_quality(docs: DataFrame, model: Quality, into: str = "score") -> DataFrame:
+    """Adds how likely each document is good, from 0 to 1, by its columns text, lang, source and n_chars.
 
-    terms = F.zip_with(_text_view(utf8("text")), F.array(*[F.lit(float(w)) for w in text_weights[1:]]), lambda x, w: x * w)
-    by_text = F.aggregate(terms, F.lit(float(text_weights[0])), lambda total, x: total + x)
-    constant, text_share, metadata_share = map(float, model.together)
-    line = F.lit(constant) + F.lit(text_share) * by_text + F.lit(metadata_share) * by_metadata(F.struct(*_about()))
-    return 1 / (1 + F.exp(-line))
+    Nulls are allowed in all of them; a null text counts as empty. All other columns
+    stay, whatever their names; one named ``into`` is replaced.
+    """
+    line = F.lit(model.constant)
+    if model.views:
+        docs_and_views = _with_vectors(_features(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("document")))
+        scored = _opinion(model.views[1], _opinion(model.views[0], docs_and_views, "by_text"), "by_metadata")
+        line = line + F.lit(model.shares[0]) * F.col("by_text") + F.lit(model.shares[1]) * F.col("by_metadata")
+        return scored.select("document.*", (1 / (1 + F.exp(-line))).alias(into))
+    return docs.withColumn(into, 1 / (1 + F.exp(-line)))

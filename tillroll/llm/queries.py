@@ -92,8 +92,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
     model = quality.learn_quality(docs, _table(spark, data_dir, "labels"), ~held_out)
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model).alias("score"))
-    return scored.withColumn("keep", F.col("score") >= 0.5)
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
