@@ -163,6 +163,15 @@ def test_page_text_is_laid_out():
     assert html_text.visible_text('<a href="' + "x" * 100_000) == ""
 
 
+def test_page_text_keeps_rare_places_and_hides_closed_details():
+    text = html_text.visible_text
+    assert text("<svg><title>no</title><text>drawn</text></svg>") == "drawn"
+    assert text("<select><option>one<option selected>two</select>after") == "one\ntwo\nafter"
+    assert text("<table><tr>loose<td>cell</td></tr></table>") == "loose  cell"
+    assert text("<details><summary>more</summary>hidden<p>too</p></details>") == "more"
+    assert text("<details open><summary>more</summary>shown</details>") == "more\nshown"
+
+
 def test_page_text_takes_nulls(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(html_text.page_text("html")).collect()] == ["", "x"]

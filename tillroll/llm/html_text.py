@@ -32,18 +32,19 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 # Elements without content, whose content is no markup, and that are never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style title template noscript datalist iframe noembed noframes audio video canvas object svg select".split())
+HIDDEN = frozenset("head script style title template noscript datalist iframe noembed noframes audio video canvas object desc metadata".split())
 # Blocks, and those with an empty line before and after.
 BLOCKS = frozenset(
     "address article aside body center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header"
     " hr html legend li main menu nav ol optgroup p pre search section summary table ul".split()
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure hr".split())
-BLOCKS |= {"blockquote"}
+BLOCKS |= {"blockquote", "option"}
 LISTS = frozenset("ul ol menu".split())
 # An element that starts closes these open ones, up to the nearest of the limits.
 CLOSES = {
     "li": ("li", LISTS),
+    "option": ("option", frozenset(["select"])),
     "dt": ("dt dd", frozenset(["dl"])),
     "dd": ("dt dd", frozenset(["dl"])),
     "td": ("td th", frozenset(["table", "tr"])),
@@ -154,7 +155,10 @@ class Page:
         self.mark = ""
 
     def write(self, node: Node) -> None:
+        closed = node.tag == "details" and node.attribute("open") is None
         for child in node.children:
+            if closed and (isinstance(child, str) or child.tag != "summary"):
+                continue
             if isinstance(child, str):
                 self.inline.append(child)
             elif child.visible():
@@ -202,7 +206,8 @@ class Page:
             if part.tag == "caption":
                 self.put(_line(part)) if _line(part) else None
             else:
-                rows.append([_line(c) for c in part.children if isinstance(c, Node) and c.visible()])
+                cells = (_around(c) if isinstance(c, str) else c for c in part.children if not isinstance(c, str) or c.strip())
+                rows.append([_line(c) for c in cells if c.visible()])
         widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
         for row in rows:
             if any(row):
