@@ -85,3 +85,13 @@ def test_registered_sales_view_answers_sql(spark, sf0001):
     by_df = sales.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev"))
     assert view.columns == sales.columns
     assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_df.collect()))
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    from tillroll.sources import sinks
+
+    monkeypatch.setattr(sinks, "CSV_LINES_PER_FILE", 2)
+    rows = spark.createDataFrame([(str(i), "line\nbreak") for i in range(5)], "id string, text string").coalesce(1)
+    path = sinks.write_table(rows, str(tmp_path / "rows"), fmt="csv")
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
+    assert sorted(map(tuple, scan_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
