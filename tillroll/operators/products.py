@@ -128,10 +128,16 @@ def top_products_per_category(sales: DataFrame, prefix_len: int = 2, k: int = 3,
 
 
 def _no_repeat_products(sales: DataFrame) -> DataFrame:
-    """Products whose stock code no customer bought on two different invoices."""
+    """Products whose stock code no customer bought on two different invoices.
+
+    Hardly two lines share code, customer and invoice, so counting while scanning would hold
+    most lines of a scan task in memory. They are dealt out first, into tasks of bounded size,
+    and only lines of codes without a repeat buyer are counted per product.
+    """
     repeat_codes = (
         sales.where(F.col("invoice").isNotNull())
         .select("stockcode", "customer_id", "invoice")
+        .repartition("stockcode", "customer_id")
         .distinct()
         .groupBy("stockcode", "customer_id")
         .count()
@@ -139,13 +145,13 @@ def _no_repeat_products(sales: DataFrame) -> DataFrame:
         .select("stockcode")
         .distinct()
     )
-    per = sales.groupBy(*PRODUCT).agg(
+    lines = sales.select(*PRODUCT, "customer_id", "invoice", "quantity", "revenue").join(repeat_codes, "stockcode", "left_anti")
+    return lines.repartition(*PRODUCT, "customer_id", "invoice").groupBy(*PRODUCT).agg(
         F.countDistinct("customer_id").alias("buyers"),
         F.countDistinct("invoice").alias("orders"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("revenue").alias("rev"),
     )
-    return per.join(repeat_codes, "stockcode", "left_anti")
 
 
 def zero_repeat_skus(sales: DataFrame, n: int = 20) -> DataFrame:
