@@ -98,3 +98,10 @@ def test_invoicedate_type_check(dirty):
     report = validate_sales(sales_fact(clean_lines(dirty)).withColumn("invoicedate", F.col("invoicedate").cast("string")))
     row = [r for r in report.collect() if r.check == "InvoiceDate is datetime"][0]
     assert row.violations == 4 and not row.passed
+
+
+def test_audit_from_the_number_of_kept_lines(spark):
+    # Made-up lines: one repeat and one cancellation.
+    line = ("1", "A", "MUG", 1, "2011-01-05 10:00:00", 1.0, "7", "UK")
+    raw = raw_frame(spark, [line, line, ("C2", *line[1:]), ("3", *line[1:])])
+    assert cleaning_audit(raw, kept=2).collect() == cleaning_audit(raw).collect()
