@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import raw_frame, rows_of
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.cohorts import cohort_retention
 from tillroll.operators.customers import customer_totals
@@ -201,3 +201,15 @@ def test_snapshot_cut_short_is_ignored(spark):
     assert snaps.latest() == 1
     assert snaps.latest(before=1) is None
     assert sorted(map(tuple, snaps.read(1).collect())) == [("a", 0), ("b", 1)]
+
+
+def test_cleaning_stream_holds_no_lines_in_memory(spark, tmp_path):
+    # Made-up lines; the first comes again in the second batch, with a new one of the same month.
+    first = ("1", "A", "MUG", 1, "2011-01-05 10:00:00", 1.0, "7", None)
+    batches = [[first, ("2", None, "MUG", 1, "2011-02-05 10:00:00", 1.0, "7", "UK")], [first, ("3", "A", "MUG", 1, "2011-01-06 10:00:00", 1.0, "7", "UK")]]
+    fact, progress = str(tmp_path / "fact"), str(tmp_path / "progress")
+    for lines in batches:
+        raw_frame(spark, lines).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        streams.stream_clean_extracts(streams.raw_stream(spark, str(tmp_path / "inbox"), bytes_per_batch=2**20), fact, progress)
+    assert sorted(r.invoice for r in spark.read.parquet(fact).collect()) == ["1", "2", "3"]
+    assert not os.path.exists(f"{progress}/state")

@@ -11,20 +11,14 @@ recomputed for the keys a batch touches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.money import rounded_ratio
-from tillroll.operators.cleaning import (
-    drop_cancellations,
-    drop_invalid_price,
-    drop_invalid_quantity,
-    drop_missing_customer,
-    normalise_text,
-    parse_dates,
-)
+from tillroll.operators.cleaning import accepted_lines, normalise_text
 from tillroll.operators.features import sales_fact
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from tillroll.streaming.batchlog import BatchLog, Snapshots
@@ -36,6 +30,7 @@ def file_stream(
     schema: StructType,
     pattern: str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Parquet files of ``folder`` as a stream.
 
@@ -45,6 +40,8 @@ def file_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if pattern:
         # The last letter in brackets makes any name a pattern; only of patterns does
         # Spark take files and folders alike.
@@ -60,30 +57,36 @@ def _run(writer, available_now: bool = True):
 
 
 # ------------------------------------------------------------------ cleaning
-def clean_extract_stream(raw: DataFrame) -> DataFrame:
-    """Raw lines to fact lines: row rules, then cross-batch exact de-duplication
-    (state keyed on the eight raw values), then normalisation and features."""
-    kept = (
-        raw.select(*RAW_COLUMNS)
-        .transform(parse_dates)
-        .transform(drop_cancellations)
-        .transform(drop_missing_customer)
-        .transform(drop_invalid_quantity)
-        .transform(drop_invalid_price)
-        .dropDuplicates(RAW_COLUMNS)
-    )
-    return sales_fact(normalise_text(kept))
+def stream_clean_extracts(raw: DataFrame, fact_path: str, checkpoint: str, available_now: bool = True):
+    """Append cleaned lines of a raw-line stream to the fact at ``fact_path``.
 
+    The accepted lines of each batch are kept as exported, by month, in ``<fact_path>_lines``.
+    Exact repeats share their time, so a batch is compared with the stored lines of its own
+    months only, and no line stays in memory from one batch to the next.
+    """
+    spark = raw.sparkSession
+    month = StructType().add("year", IntegerType()).add("month", IntegerType())
+    kept = StructType([StructField(f.name, TimestampNTZType()) if f.name == "invoicedate" else f for f in RAW_SCHEMA] + month.fields)
+    lines = BatchLog(spark, f"{fact_path.rstrip('/')}_lines", kept, month.names)
+    fact = BatchLog(spark, fact_path, SALES_SCHEMA)
 
-def stream_clean_extracts(raw: DataFrame, fact_path: str, checkpoint: str, available_now: bool = True):
-    """Append cleaned lines of a raw-line stream to the fact at ``fact_path``."""
-    writer = (
-        clean_extract_stream(raw)
-        .writeStream.format("parquet")
-        .option("path", fact_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = accepted_lines(batch).withColumns({"year": F.year("invoicedate"), "month": F.month("invoicedate")})
+        fresh = fresh.select(*kept.names)
+        if batch_id:
+            fresh.persist(StorageLevel.MEMORY_AND_DISK)
+            seen = lines.read(before=batch_id).where(_touched(fresh, month.names)).alias("seen")
+            new = fresh.join(seen, [fresh[c].eqNullSafe(F.col(f"seen.{c}")) for c in RAW_COLUMNS], "left_anti")
+        else:
+            new = fresh
+        try:
+            lines.write(new, batch_id)
+        finally:
+            fresh.unpersist()
+        added = lines.read().where(F.col("batch_id") == batch_id)
+        fact.write(sales_fact(normalise_text(added.select(*RAW_COLUMNS))), batch_id)
+
+    writer = raw.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -406,8 +409,14 @@ def stream_cohort_retention(sales: DataFrame, root: str, checkpoint: str, availa
     return _run(writer, available_now)
 
 
-def raw_stream(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, RAW_SCHEMA, pattern, files_per_batch)
+def raw_stream(
+    spark: SparkSession,
+    folder: str,
+    pattern: str | None = None,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    return file_stream(spark, folder, RAW_SCHEMA, pattern, files_per_batch, bytes_per_batch)
 
 
 def sales_stream(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
