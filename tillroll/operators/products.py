@@ -132,16 +132,16 @@ def _no_repeat_products(sales: DataFrame) -> DataFrame:
 
     Hardly two lines share code, customer and invoice, so counting while scanning would hold
     most lines of a scan task in memory. They are dealt out first, into tasks of bounded size,
-    and only lines of codes without a repeat buyer are counted per product.
+    and only lines of codes without a repeat buyer are counted per product. A repeat buyer's
+    first and last invoice numbers differ, which needs no list of distinct invoices.
     """
     repeat_codes = (
         sales.where(F.col("invoice").isNotNull())
         .select("stockcode", "customer_id", "invoice")
         .repartition("stockcode", "customer_id")
-        .distinct()
         .groupBy("stockcode", "customer_id")
-        .count()
-        .where(F.col("count") > 1)
+        .agg(F.min("invoice").alias("first"), F.max("invoice").alias("last"))
+        .where(F.col("first") < F.col("last"))
         .select("stockcode")
         .distinct()
     )
