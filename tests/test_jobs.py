@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import raw_frame
 from tests.test_cleaning import DIRTY
+from tillroll.operators.cleaning import cleaning_audit
 from tillroll.operators.validation import ValidationError
 from tillroll.plans import jobs
 
@@ -44,3 +45,12 @@ def test_cleaning_job_writes_nothing_when_a_check_fails(spark):
     with pytest.raises(ValidationError):
         jobs.build_sales_fact(spark, paths, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+@pytest.mark.parametrize("lines", [DIRTY, DIRTY[3:6], []], ids=["some kept", "none kept", "no lines"])
+def test_cleaning_job_counts_lines_without_reading_the_fact(spark, monkeypatch, lines):
+    scratch, paths = _extracts(spark, lines, lines[:3])
+    monkeypatch.setattr(jobs, "read_fact", lambda *_: pytest.fail("the written fact was read"))
+    out = jobs.build_sales_fact(spark, paths, f"{scratch}/out")
+    audit = spark.read.parquet(out.tables["cleaning_audit"]).drop("generated_at").orderBy("step_no")
+    assert audit.collect() == cleaning_audit(raw_frame(spark, lines + lines[:3])).collect()
