@@ -3,8 +3,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import raw_frame
-from tillroll.operators.cleaning import clean_lines, cleaning_audit, standardise_columns
+from tests.helpers import raw_frame, rows_of
+from tillroll.operators.cleaning import accepted_lines, clean_lines, cleaning_audit, standardise_columns
 from tillroll.operators.features import sales_fact
 from tillroll.operators.profiling import profile_anomalies, profile_missing, profile_overview
 from tillroll.operators.validation import ValidationError, assert_valid, validate_sales
@@ -105,3 +105,16 @@ def test_audit_from_the_number_of_kept_lines(spark):
     line = ("1", "A", "MUG", 1, "2011-01-05 10:00:00", 1.0, "7", "UK")
     raw = raw_frame(spark, [line, line, ("C2", *line[1:]), ("3", *line[1:])])
     assert cleaning_audit(raw, kept=2).collect() == cleaning_audit(raw).collect()
+
+
+def test_repeats_are_found_while_sorting_by_month(spark):
+    # Made-up odd lines besides the others: texts missing, one without an invoice, all of them twice.
+    odd = [(None, None, None, 1, "2011-03-05 10:00:00", 1.0, "", None), ("7", "", " ", 1, "2010-03-05 10:00:00", 0.1, " 7", None)]
+    raw = raw_frame(spark, (DIRTY + odd) * 2)
+    lines = accepted_lines(raw, sorted_by={"year": F.year("invoicedate"), "month": F.month("invoicedate")})
+    assert rows_of(lines.drop("year", "month").collect()) == rows_of(accepted_lines(raw).collect())
+    for task in lines.select("year", "month").rdd.glom().collect():
+        assert task == sorted(task)
+    plan = lines.sortWithinPartitions("year", "month")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("HashAggregate")) == (1, 1, 0)
+    assert accepted_lines(raw.limit(0), sorted_by={"year": F.year("invoicedate")}).count() == 0

stream_clean_extracts: find repeated lines while sorting by month

Symptom: The cleaning stream spilled to disk, more the more lines a task read.
Evidence: 40 million raw lines in one 5.4 GB process with six tasks at a time spilled 532 MB, with up to 822 MB held by a task: each kept a table of all its lines to find repeats. After the shuffle, lines were held in such a table and once more to sort them by month for writing.
Fix: Lines are dealt out by their values without being held, then sorted by month and values; repeats lie side by side, and the same sort serves for writing.
Effect: at 1 GB of input CPU 2034 -> 1954 s, shuffle 3.54 -> 3.46 GB, spill 2.43 -> 0.00 GB, read 3.42 -> 3.17 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 1007 -> 201 MB; at 6 GB of input CPU 14018 -> 12487 s, shuffle 61.91 -> 60.52 GB, spill 13.36 -> 0.00 GB, read 45.56 -> 43.95 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 2192 -> 1864 s, shuffle 3.63 -> 3.59 GB, spill 2.27 -> 0.00 GB, read 3.53 -> 3.30 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 1007 -> 201 MB.

@@ -71,8 +71,8 @@ def stream_clean_extracts(raw: DataFrame, fact_path: str, checkpoint: str, avail
     fact = BatchLog(spark, fact_path, SALES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = accepted_lines(batch).withColumns({"year": F.year("invoicedate"), "month": F.month("invoicedate")})
-        fresh = fresh.select(*kept.names)
+        by_month = {"year": F.year("invoicedate"), "month": F.month("invoicedate")}
+        fresh = accepted_lines(batch, sorted_by=by_month).select(*kept.names)
         if batch_id:
             fresh.persist(StorageLevel.MEMORY_AND_DISK)
             seen = lines.read(before=batch_id).where(_touched(fresh, month.names)).alias("seen")
